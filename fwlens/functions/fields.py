@@ -68,20 +68,6 @@ def named_field(spaced_line: Column, key: str) -> Column:
     return F.when(spaced_line.contains(marker), value)
 
 
-def _token_entries(tokens: Column) -> Column:
-    """Tokens holding '=' as ``struct(key, neg_pos, value)``, last repeat
-    first within a key once sorted."""
-    with_eq = F.filter(tokens, lambda t: t.contains("="))
-    return F.transform(
-        with_eq,
-        lambda t, i: F.struct(
-            F.substring_index(t, "=", 1).alias("key"),
-            (-i).alias("neg_pos"),
-            F.btrim(F.substring(t, F.instr(t, "=") + 1, 1 << 30), F.lit('"')).alias("value"),
-        ),
-    )
-
-
 def plain_tokens(spaced_line: Column) -> Column:
     """Tokens of the default rule: split at runs of white space."""
     return F.filter(F.split(spaced_line, " "), lambda t: t != "")
@@ -94,22 +80,27 @@ def quoted_tokens(spaced_line: Column) -> Column:
 
 def with_field_entries(df, line_col: str, out_col: str, quote_aware: bool = False):
     """Adds ``out_col``: ``array<struct<key, value>>`` with one entry per
-    distinct key of the line, holding the value of the key's last occurrence.
+    distinct key of the line, holding the value of the key's last occurrence,
+    sorted by key.
 
-    Entries are sorted by key with later occurrences first, and the first entry
-    of each key is kept.  The sorted array is stored in a column of its own so
-    that the per-element comparison reads it instead of sorting again.
+    The tokens holding ``=`` are reversed, so the first occurrence of a key in
+    the reversed array is its last one in the line; ``array_distinct`` keeps
+    exactly those keys and ``array_position`` finds their token.  This stays a
+    handful of array expressions per row, with no sort of structs.
     """
     sp = spaced(F.col(line_col))
     tokens = quoted_tokens(sp) if quote_aware else plain_tokens(sp)
-    tmp = f"__{out_col}_sorted"
-    out = df.withColumn(tmp, F.array_sort(_token_entries(tokens)))
-    kept = F.filter(
-        F.col(tmp),
-        lambda e, i: (i == 0) | (F.element_at(F.col(tmp), i)["key"] != e["key"]),
-    )
-    entries = F.transform(kept, lambda e: F.struct(e["key"].alias("key"), e["value"].alias("value")))
-    return out.withColumn(out_col, entries).drop(tmp)
+    rev, keys = f"__{out_col}_tokens", f"__{out_col}_keys"
+    out = df.withColumn(rev, F.reverse(F.filter(tokens, lambda t: t.contains("="))))
+    out = out.withColumn(keys, F.transform(F.col(rev), lambda t: F.substring_index(t, "=", 1)))
+
+    def entry(k: Column) -> Column:
+        token = F.element_at(F.col(rev), F.array_position(F.col(keys), k).cast("int"))
+        value = F.btrim(F.substring(token, F.instr(token, "=") + 1, 1 << 30), F.lit('"'))
+        return F.struct(k.alias("key"), value.alias("value"))
+
+    entries = F.transform(F.array_sort(F.array_distinct(F.col(keys))), entry)
+    return out.withColumn(out_col, entries).drop(rev, keys)
 
 
 def extract_fields(df, keys: Iterable[str], line_col: str = "line", quote_aware: bool = False):

@@ -21,9 +21,10 @@ DEFAULT_CONF = {
 
 
 def build_session(master: str | None = None, shuffle_partitions: int | None = None,
-                  app_name: str = "fwlens") -> SparkSession:
+                  app_name: str = "fwlens", checkpoint_dir: str | None = None) -> SparkSession:
     """A session with the library's defaults.  On a cluster leave ``master``
-    unset so that the launcher decides."""
+    and ``checkpoint_dir`` unset so that the launcher and the cluster's own
+    ``spark.checkpoint.dir`` decide."""
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
@@ -31,6 +32,8 @@ def build_session(master: str | None = None, shuffle_partitions: int | None = No
         builder = builder.config(key, value)
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    if checkpoint_dir:
+        builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     return spark
@@ -39,15 +42,13 @@ def build_session(master: str | None = None, shuffle_partitions: int | None = No
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
-    When the session names none (a local run or a test), a fresh folder is
-    made and set, so that ``DataFrame.checkpoint()`` and the job outputs below
-    have a place to go."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    ``spark.checkpoint.dir`` is fixed when the session starts.  When the
+    session names none (a local run or a test), a fresh local folder is made
+    and given to the context, so that ``DataFrame.checkpoint()`` and the job
+    outputs below have a place to go."""
+    root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = tempfile.mkdtemp(prefix="fwlens-checkpoints-")
-        spark.conf.set("spark.checkpoint.dir", root)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
