@@ -48,11 +48,38 @@ TRAFFIC_KEYS = (
 VPN_KEYS = ("date", "time", "tz", "devname", "action", "tunnelid", "remip", "user", "reason")
 
 
+def with_computed_once(df, columns: dict[str, Column]):
+    """Adds ``columns``, each evaluated once per row even when later
+    expressions read it many times.
+
+    Catalyst inlines a projected expression into every place that reads it:
+    into each key's lookup, into a filter pushed below the projection, and into
+    the body of a lambda, where it is rebuilt for every array element.  For a
+    parsed line that means parsing it again and again.  Producing the columns
+    through a one-row ``inline`` generator stops that: what is above the
+    generator reads its output, and nothing is pushed beneath it.
+    """
+    row = F.struct(*[c.alias(name) for name, c in columns.items()])
+    return df.select(*df.columns, F.inline(F.array(row)))
+
+
 def spaced(line: Column | str) -> Column:
     """The line with every white-space character turned into a space and one
-    space prepended, so that `` key=`` marks the start of a token."""
+    space prepended, so that `` key=`` marks the start of a token.
+
+    ``translate`` maps the line character by character, which is the costly
+    part of parsing, so it only runs on lines that can hold white space other
+    than a plain space: lines with a non-ASCII character (byte length differs
+    from character length) or with an ASCII control white-space character.
+    Other lines are used as they are.
+    """
     line = F.col(line) if isinstance(line, str) else line
-    return F.concat(F.lit(" "), F.translate(line, WHITESPACE, " " * len(WHITESPACE)))
+    needs = F.octet_length(line) != F.length(line)
+    for ch in WHITESPACE:
+        if ch != " " and ord(ch) < 128:
+            needs = needs | line.contains(ch)
+    mapped = F.when(needs, F.translate(line, WHITESPACE, " " * len(WHITESPACE))).otherwise(line)
+    return F.concat(F.lit(" "), mapped)
 
 
 def named_field(spaced_line: Column, key: str) -> Column:
@@ -78,46 +105,55 @@ def quoted_tokens(spaced_line: Column) -> Column:
     return F.regexp_extract_all(spaced_line, F.lit(QUOTED_TOKEN), 0)
 
 
+_ENTRY_TYPE = "struct<key:string,neg_pos:int,value:string>"
+
+
 def with_field_entries(df, line_col: str, out_col: str, quote_aware: bool = False):
     """Adds ``out_col``: ``array<struct<key, value>>`` with one entry per
     distinct key of the line, holding the value of the key's last occurrence,
     sorted by key.
 
-    The tokens holding ``=`` are reversed, so the first occurrence of a key in
-    the reversed array is its last one in the line; ``array_distinct`` keeps
-    exactly those keys and ``array_position`` finds their token.  This stays a
-    handful of array expressions per row, with no sort of structs.
+    Tokens holding ``=`` become ``(key, -position, value)`` and are sorted, so
+    each key's last occurrence comes first among its entries; ``zip_with``
+    pairs every entry with its predecessor and keeps those that start a key.
+    No lambda reads an array from outside its own arguments: the optimizer
+    would inline such an array into the lambda and rebuild it per element.
     """
     sp = spaced(F.col(line_col))
     tokens = quoted_tokens(sp) if quote_aware else plain_tokens(sp)
-    rev, keys = f"__{out_col}_tokens", f"__{out_col}_keys"
-    out = df.withColumn(rev, F.reverse(F.filter(tokens, lambda t: t.contains("="))))
-    out = out.withColumn(keys, F.transform(F.col(rev), lambda t: F.substring_index(t, "=", 1)))
-
-    def entry(k: Column) -> Column:
-        token = F.element_at(F.col(rev), F.array_position(F.col(keys), k).cast("int"))
-        value = F.btrim(F.substring(token, F.instr(token, "=") + 1, 1 << 30), F.lit('"'))
-        return F.struct(k.alias("key"), value.alias("value"))
-
-    entries = F.transform(F.array_sort(F.array_distinct(F.col(keys))), entry)
-    return out.withColumn(out_col, entries).drop(rev, keys)
+    with_eq = F.filter(tokens, lambda t: t.contains("="))
+    entries = F.transform(with_eq, lambda t, i: F.struct(
+        F.substring_index(t, "=", 1).alias("key"),
+        (-i).alias("neg_pos"),
+        F.btrim(F.substring(t, F.instr(t, "=") + 1, 1 << 30), F.lit('"')).alias("value"),
+    ))
+    tmp = f"__{out_col}_sorted"
+    out = with_computed_once(df, {tmp: F.array_sort(entries)})
+    s = F.col(tmp)
+    prev = F.concat(F.array(F.lit(None).cast(_ENTRY_TYPE)), F.slice(s, 1, F.greatest(F.size(s) - 1, F.lit(0))))
+    firsts = F.zip_with(s, prev, lambda a, b: F.when(b.isNull() | (a["key"] != b["key"]), a))
+    kept = F.filter(firsts, lambda e: e.isNotNull())
+    result = F.transform(kept, lambda e: F.struct(e["key"].alias("key"), e["value"].alias("value")))
+    return out.withColumn(out_col, result).drop(tmp)
 
 
 def extract_fields(df, keys: Iterable[str], line_col: str = "line", quote_aware: bool = False):
     """Adds one string column per key (null when the key is absent).
 
-    The default rule uses two ``substring_index`` calls per key, which keeps
-    the work in generated code.  The quote-aware rule has to scan the whole line
-    once, so it tokenises with a regular expression and looks keys up in a map.
+    The default rule uses two ``substring_index`` calls per key on the line
+    made by :func:`spaced`, which keeps the work in generated code.  The
+    quote-aware rule has to scan the whole line once, so it tokenises with a
+    regular expression and looks keys up in a map.  Either way the shared
+    intermediate is computed once per row (:func:`with_computed_once`).
     """
     keys = list(keys)
     if not quote_aware:
         tmp = "__spaced"
         out = df.withColumn(tmp, spaced(F.col(line_col)))
-        out = out.withColumns({k: named_field(F.col(tmp), k) for k in keys})
+        out = with_computed_once(out, {k: named_field(F.col(tmp), k) for k in keys})
         return out.drop(tmp)
     tmp = "__fields"
-    out = with_field_entries(df, line_col, tmp, quote_aware=True)
-    out = out.withColumn(tmp, F.map_from_entries(F.col(tmp)))
+    out = with_field_entries(df, line_col, tmp + "_entries", quote_aware=True)
+    out = with_computed_once(out, {tmp: F.map_from_entries(F.col(tmp + "_entries"))}).drop(tmp + "_entries")
     out = out.withColumns({k: F.try_element_at(F.col(tmp), F.lit(k)) for k in keys})
     return out.drop(tmp)
