@@ -57,7 +57,11 @@ def event_time(date: Column | str, time: Column | str) -> Column:
 def zone_label_in(spaced_line: Column) -> Column:
     """``UTC+8`` style label of the first whole-hour ``tz=`` token of a spaced
     line, or null when the line has none (``+0530`` does not count)."""
-    g = F.regexp_extract(spaced_line, WHOLE_HOUR_ZONE, 1)
+    return label_of_zone_hours(F.regexp_extract(spaced_line, WHOLE_HOUR_ZONE, 1))
+
+
+def label_of_zone_hours(g: Column) -> Column:
+    """``UTC+8`` from a sign and two hour digits such as ``+08``; null for ``""``."""
     label = F.concat(F.lit("UTC"), F.substring(g, 1, 1), F.substring(g, 2, 2).cast("int").cast("string"))
     return F.when(g != "", label)
 

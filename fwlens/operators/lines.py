@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fwlens.functions import spaced, zone_label_in
+from fwlens.functions.fields import spaced, with_computed_once
+from fwlens.functions.values import WHOLE_HOUR_ZONE, label_of_zone_hours
 
 # Rows per ordered bucket when a running value is computed over a long ordered
 # sequence: a bucket is the unit one task works through in order.
@@ -36,7 +37,9 @@ def timezone_label(lines: DataFrame) -> DataFrame:
     Each task keeps its own first match and one task merges those, so the
     search is a global aggregate with a one-row result.
     """
-    found = lines.select("source", "pos", zone_label_in(spaced("line")).alias("label")).where(
+    candidates = lines.where(F.col("line").contains("tz=")).select("source", "pos", "line")
+    hours = with_computed_once(candidates, {"__g": F.regexp_extract(spaced("line"), WHOLE_HOUR_ZONE, 1)})
+    found = hours.select("source", "pos", label_of_zone_hours(F.col("__g")).alias("label")).where(
         F.col("label").isNotNull()
     )
     first = found.agg(F.min_by("label", F.struct("source", "pos")).alias("label"))
