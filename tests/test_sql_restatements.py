@@ -11,10 +11,10 @@ from __future__ import annotations
 
 import pytest
 
-from fwlens.plans import jobs, sql_reference
+from fwlens.plans import jobs, sql_statements
 from oracle import compare, duckdb_connection
 
-NAMES = sorted(n[: -len("_SQL")].lower() for n in dir(sql_reference) if n.endswith("_SQL"))
+NAMES = sorted(n[: -len("_SQL")].lower() for n in dir(sql_statements) if n.endswith("_SQL"))
 
 
 @pytest.fixture(scope="module", params=["sf0.001", "odd"])
@@ -27,7 +27,7 @@ def archive(request, data_dir):
 def test_job_matches_sql(spark, archive, name):
     folder, con = archive
     df = getattr(jobs, name)(spark, folder)
-    sql = getattr(sql_reference, f"{name.upper()}_SQL")
+    sql = getattr(sql_statements, f"{name.upper()}_SQL")
     only_spark, only_sql = compare(df, con, sql, digits=6)
     assert not only_spark and not only_sql, (
         f"{name}: {sum(only_spark.values())} rows only from Spark, e.g. {list(only_spark)[:3]}; "
