@@ -140,18 +140,43 @@ def byte_decreases(events: DataFrame) -> DataFrame:
 
     Lines with a complete key and a time are ordered per session by time,
     duration and both counters (ascending, nulls first); ``prev_*`` is the last
-    non-null counter before the line.  Equal values are no fall."""
+    non-null counter before the line.  Equal values are no fall.
+
+    A session may hold a large share of all lines, so it is not one window
+    task.  Time comes first in the order, so the session is cut into minute
+    buckets: each bucket's last non-null counter is taken with ``max_by``, a
+    window over the bucket rows of a session (at most one per minute of the
+    logged span) carries the last value of the buckets before, and a window
+    inside each bucket gives the rest.
+    """
+    counters = ("bytes_sent", "bytes_received")
+    order_cols = ("log_time", "duration_s", *counters)
     timed = complete_key(events).where(F.col("log_time").isNotNull())
-    w = (
-        Window.partitionBy(*SESSION_KEY)
-        .orderBy(*[F.col(c).asc_nulls_first() for c in ("log_time", "duration_s", "bytes_sent", "bytes_received")])
+    b = timed.withColumn("__b", F.date_trunc("minute", "log_time"))
+    order = F.struct(*order_cols)
+    per_bucket = b.groupBy(*SESSION_KEY, "__b").agg(
+        *[F.max_by(F.col(c), F.when(F.col(c).isNotNull(), order)).alias(f"__last_{c}") for c in counters]
+    )
+    across = Window.partitionBy(*SESSION_KEY).orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
+    carried = per_bucket.select(
+        *SESSION_KEY, "__b",
+        *[F.last(f"__last_{c}", ignorenulls=True).over(across).alias(f"__carry_{c}") for c in counters],
+    )
+    inside = (
+        Window.partitionBy(*SESSION_KEY, "__b")
+        .orderBy(*[F.col(c).asc_nulls_first() for c in order_cols])
         .rowsBetween(Window.unboundedPreceding, -1)
     )
-    flagged = timed.select(
+    local = b.select(
+        *SESSION_KEY, "__b", "log_time", *counters,
+        *[F.last(c, ignorenulls=True).over(inside).alias(f"__in_{c}") for c in counters],
+    )
+    joined = local.join(carried, [*SESSION_KEY, "__b"])
+    flagged = joined.select(
         *SESSION_KEY, "log_time",
-        F.last("bytes_sent", ignorenulls=True).over(w).alias("prev_bytes_sent"),
+        F.coalesce("__in_bytes_sent", "__carry_bytes_sent").alias("prev_bytes_sent"),
         "bytes_sent",
-        F.last("bytes_received", ignorenulls=True).over(w).alias("prev_bytes_received"),
+        F.coalesce("__in_bytes_received", "__carry_bytes_received").alias("prev_bytes_received"),
         "bytes_received",
     )
     fell = (F.col("bytes_sent") < F.col("prev_bytes_sent")) | (F.col("bytes_received") < F.col("prev_bytes_received"))
