@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import os
+import re
 import tempfile
 import uuid
 
@@ -40,14 +40,15 @@ def build_session(master: str | None = None, shuffle_partitions: int | None = No
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder the cluster names in ``spark.checkpoint.dir``.
+    """The shared folder that the cluster names in ``spark.checkpoint.dir``.
 
-    ``spark.checkpoint.dir`` is fixed when the session starts.  When the
-    session names none (a local run or a test), a fresh local folder is made
-    and given to the context, so that ``DataFrame.checkpoint()`` and the job
-    outputs below have a place to go."""
+    Jobs write what several executors must read there.  A session on one machine
+    that names none gets a fresh local folder; on a cluster that would lose files, so
+    the missing setting is an error."""
     root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
+        if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         root = tempfile.mkdtemp(prefix="fwlens-checkpoints-")
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
@@ -58,16 +59,3 @@ def job_folder(spark: SparkSession, name: str) -> str:
     """A new, unique folder for the outputs of one run of job ``name`` under
     the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/fwlens/{name}/{uuid.uuid4().hex}"
-
-
-def local_path(path: str) -> str:
-    """A plain file-system path for a ``file:`` URI or a bare path."""
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
-def ensure_local_dir(path: str) -> str:
-    """Creates a local folder when ``path`` is on the local file system."""
-    p = local_path(path)
-    if "://" not in p:
-        os.makedirs(p, exist_ok=True)
-    return path
