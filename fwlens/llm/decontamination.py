@@ -50,6 +50,8 @@ def build_index(docs: DataFrame, items: DataFrame, key: str = "doc_id", text: st
     """The stored postings (doc, doc_id, position, word) of the items' words in ``docs``."""
     vocabulary = items.select(F.explode("words").alias("word")).union(
         docs.sparkSession.createDataFrame([(END,)], "word string")).distinct()
+    # once it is stored, Spark knows its size, and need not shuffle every word of the documents to join it
+    vocabulary = stored(vocabulary, "benchmark-words")
     closed = F.concat(words_of(F.col(text)), F.array(F.lit(END)))
     postings = docs.select(_row_key(key, text).alias("doc"), F.col(key).alias("doc_id"), F.posexplode(closed).alias("position", "word"))
     return stored(postings.join(vocabulary, "word").select("doc", "doc_id", "position", "word"), "postings")
@@ -79,7 +81,8 @@ def phrase_matches(docs: DataFrame, items: DataFrame, index: DataFrame, key: str
                    window: int = WINDOW, probes: int = PROBES) -> DataFrame:
     """Where documents hold ``window`` consecutive words of an item, or all words of a
     shorter one: (doc, item, item_id, positions), positions being those of all words hit."""
-    lists = index.select("doc", "position", "word").join(_probes(items, index, window, probes), "word")
+    looked_up = stored(_probes(items, index, window, probes), "benchmark-probes")
+    lists = index.select("doc", "position", "word").join(looked_up, "word")
     starts = (lists.groupBy("doc", "item", (F.col("position") - F.col("at")).alias("start"))
               .agg(F.count_distinct("at").alias("agreeing"), F.first("wanted").alias("wanted"))
               .where("agreeing >= wanted").select("doc", "item", "start"))
