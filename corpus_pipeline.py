@@ -14,7 +14,8 @@ from fwlens.llm.language_id import keep_known_languages
 from fwlens.llm.mixing import plan_mix
 from fwlens.llm.packing import pack_documents
 from fwlens.llm.simhash import keep_one_per_group
-from fwlens.llm.tables import read_table, stored
+from fwlens.llm.tables import read_table
+from fwlens.session import stored
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

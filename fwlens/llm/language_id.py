@@ -29,7 +29,7 @@ UNKNOWN = "und"
 CHANCE = 2 / DIMENSIONS ** 0.5
 SHORT_TEXT = 80
 #: n-grams whose vectors are built at once.
-NGRAMS_AT_ONCE = 8192
+NGRAMS_AT_ONCE = 2048
 
 
 @lru_cache(maxsize=20_000)

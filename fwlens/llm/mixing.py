@@ -20,14 +20,15 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fwlens.llm.tables import read_table, stored
+from fwlens.llm.tables import read_table
+from fwlens.session import stored
 
 WEIGHTS = (5.0, 2.0, 1.0)
 MAX_REPEATS = 3
 #: A source has at least this many blocks, and more once they would exceed BLOCK_WORDS.
 LEAST_BLOCKS = 4096
 BLOCK_WORDS = 1_000_000
-SHARD_WORDS = 50_000_000
+SHARD_WORDS = 10_000_000
 SEED = 20
 
 

@@ -23,7 +23,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fwlens.llm.tables import read_table, stored
+from fwlens.llm.tables import read_table
+from fwlens.session import stored
 
 #: Neighbours that a node keeps, random blocks it starts from, nodes of a block, and rounds.
 LINKS, STARTS, BLOCK_NODES, ROUNDS = 40, 4, 4096, 3

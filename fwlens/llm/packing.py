@@ -29,14 +29,14 @@ from fwlens.llm.tables import read_table
 ROW_TOKENS = 2048
 MATRIX_ROWS = 256
 #: Tokens that are packed together; the larger, the fuller the rows.
-BUFFER_TOKENS = 2 << 20
+BUFFER_TOKENS = 1 << 20
 VOCABULARY = "byte_bpe_50k.tiktoken"
 #: How the vocabulary's texts are split before byte pairs are merged.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 WHITE_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: White space with the word after it; no merge crosses the end of a word before white space.
 CHUNKS = re.compile(f"[{WHITE_SPACE}]*[^{WHITE_SPACE}]+|[{WHITE_SPACE}]+")
-REMEMBERED_CHUNKS = 200_000
+REMEMBERED_CHUNKS = 50_000
 
 SCHEMA = pa.schema([
     ("shard", pa.int32()), ("matrix", pa.int32()), ("n_rows", pa.int32()), ("row_tokens", pa.int32()),

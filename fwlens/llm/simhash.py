@@ -26,7 +26,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fwlens.llm.components import connected_components
-from fwlens.llm.tables import read_table, stored
+from fwlens.llm.tables import read_table
+from fwlens.session import stored
 
 BITS = 64
 HASH_SEED = 42

@@ -1,5 +1,5 @@
-"""Small helpers shared by the text operators: reading tables, cutting Arrow
-text columns into pieces of bounded size, and cutting lineage."""
+"""Small helpers shared by the text operators: reading tables, choosing folds,
+and cutting Arrow text columns into pieces of bounded size and into words."""
 
 from __future__ import annotations
 
@@ -11,22 +11,12 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fwlens.session import job_folder
-
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The Parquet table ``name`` stored in ``folder``."""
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written once as Parquet to the cluster's shared folder and read
-    back, so that later steps neither recompute it nor lose it with an executor."""
-    path = job_folder(df.sparkSession, name)
-    df.write.option("compression", "zstd").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def fold_of(key: str, folds: int) -> Column:
     """The fold 0..folds-1 of a row: CRC-32 of the key written as text.  A null
     key counts as the empty text, which is fold 0."""

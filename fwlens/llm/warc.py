@@ -26,13 +26,15 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fwlens.llm.tables import read_table, stored
-from fwlens.session import job_folder
+from fwlens.llm.tables import read_table
+from fwlens.session import job_folder, stored
 
 #: Bytes between two wanted records that are read along rather than skipped, and the most bytes of one read.
 READ_GAP = 64 << 10
 READ_LIMIT = 8 << 20
 FILE_BYTES = 1 << 30
+#: Bytes of records that one task reads.
+TASK_BYTES = 128 << 20
 DATE = "1970-01-01T00:00:00Z"
 
 INDEX = pa.schema([("file", pa.string()), ("offset", pa.int64()), ("length", pa.int64()), ("url", pa.string()),
@@ -166,7 +168,9 @@ def read_records(index: DataFrame, folder: str) -> DataFrame:
                         yield pa.RecordBatch.from_pylist([parse_record(data[o - start:o - start + n]) for o, n in group], RECORDS)
 
     places = index.select("file", "offset", "length")
-    return places.repartitionByRange("file", "offset").sortWithinPartitions("file", "offset").mapInArrow(read, RECORDS_DDL)
+    size = places.agg(F.sum("length")).first()[0] or 0  # index rows are small, what they name is not
+    tasks = int(size // TASK_BYTES) + index.sparkSession.sparkContext.defaultParallelism
+    return places.repartitionByRange(tasks, "file", "offset").sortWithinPartitions("file", "offset").mapInArrow(read, RECORDS_DDL)
 
 
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
