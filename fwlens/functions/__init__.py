@@ -12,7 +12,6 @@ from fwlens.functions.fields import (
 )
 from fwlens.functions.values import (
     PORT_SERVICES,
-    add_seconds,
     event_time,
     floor_time,
     lenient_long,
@@ -20,13 +19,12 @@ from fwlens.functions.values import (
     service_for_port,
     service_or_unknown,
     zone_label,
-    zone_label_in,
     zone_offset_seconds,
 )
 
 __all__ = [
     "PORT_SERVICES", "QUOTED_TOKEN", "TRAFFIC_KEYS", "VPN_KEYS", "WHITESPACE",
-    "add_seconds", "event_time", "extract_fields", "floor_time", "lenient_long",
+    "event_time", "extract_fields", "floor_time", "lenient_long",
     "named_field", "seconds_between", "service_for_port", "service_or_unknown",
-    "spaced", "with_field_entries", "zone_label", "zone_label_in", "zone_offset_seconds",
+    "spaced", "with_field_entries", "zone_label", "zone_offset_seconds",
 ]

@@ -33,10 +33,10 @@ WHITESPACE = (
     "\u2028\u2029\u202f\u205f\u3000"
 )
 
-# A quote-aware token: a key of characters other than space and '=', then '=',
-# then a double-quoted text without inner quotes or a run of non-space text.
-# It is applied to a line whose white space has been turned into spaces.
-QUOTED_TOKEN = r'[^ =]*=(?:"[^"]*"|[^ ]*)'
+# A quote-aware token: a key without white space or '=', then '=', then a
+# double-quoted text without inner quotes or a run of text without white space.
+# It is applied to the line as logged, so quoted white space stays as it is.
+QUOTED_TOKEN = f'[^{WHITESPACE}=]*=(?:"[^"]*"|[^{WHITESPACE}]*)'
 
 # Keys of a forward-traffic line that the named-field extraction returns.
 TRAFFIC_KEYS = (
@@ -100,9 +100,9 @@ def plain_tokens(spaced_line: Column) -> Column:
     return F.filter(F.split(spaced_line, " "), lambda t: t != "")
 
 
-def quoted_tokens(spaced_line: Column) -> Column:
+def quoted_tokens(line: Column) -> Column:
     """Tokens of the quote-aware rule, scanned left to right."""
-    return F.regexp_extract_all(spaced_line, F.lit(QUOTED_TOKEN), 0)
+    return F.regexp_extract_all(line, F.lit(QUOTED_TOKEN), F.lit(0))
 
 
 _ENTRY_TYPE = "struct<key:string,neg_pos:int,value:string>"
@@ -119,13 +119,12 @@ def with_field_entries(df, line_col: str, out_col: str, quote_aware: bool = Fals
     No lambda reads an array from outside its own arguments: the optimizer
     would inline such an array into the lambda and rebuild it per element.
     """
-    sp = spaced(F.col(line_col))
-    tokens = quoted_tokens(sp) if quote_aware else plain_tokens(sp)
+    tokens = quoted_tokens(F.col(line_col)) if quote_aware else plain_tokens(spaced(F.col(line_col)))
     with_eq = F.filter(tokens, lambda t: t.contains("="))
     entries = F.transform(with_eq, lambda t, i: F.struct(
         F.substring_index(t, "=", 1).alias("key"),
         (-i).alias("neg_pos"),
-        F.btrim(F.substring(t, F.instr(t, "=") + 1, 1 << 30), F.lit('"')).alias("value"),
+        F.btrim(F.substr(t, F.instr(t, "=") + 1), F.lit('"')).alias("value"),
     ))
     tmp = f"__{out_col}_sorted"
     out = with_computed_once(df, {tmp: F.array_sort(entries)})

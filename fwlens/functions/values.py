@@ -12,7 +12,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}$"
-TIME_PATTERN = r"^\d{1,2}:\d{1,2}:\d{1,2}$"
+# Seconds end at 59: Spark would turn a 60th second into the next minute.
+TIME_PATTERN = r"^\d{1,2}:\d{1,2}:[0-5]?\d$"
 
 # A whole-hour zone token: `tz=`, optional double quotes, sign, two digits, 00.
 # It is searched in a line whose white space was turned into spaces.
@@ -54,12 +55,6 @@ def event_time(date: Column | str, time: Column | str) -> Column:
     return F.when(date.rlike(DATE_PATTERN) & time.rlike(TIME_PATTERN), ts)
 
 
-def zone_label_in(spaced_line: Column) -> Column:
-    """``UTC+8`` style label of the first whole-hour ``tz=`` token of a spaced
-    line, or null when the line has none (``+0530`` does not count)."""
-    return label_of_zone_hours(F.regexp_extract(spaced_line, WHOLE_HOUR_ZONE, 1))
-
-
 def label_of_zone_hours(g: Column) -> Column:
     """``UTC+8`` from a sign and two hour digits such as ``+08``; null for ``""``."""
     label = F.concat(F.lit("UTC"), F.substring(g, 1, 1), F.substring(g, 2, 2).cast("int").cast("string"))
@@ -98,24 +93,28 @@ def service_for_port(port: Column | str) -> Column:
     return F.coalesce(F.try_element_at(ports, p), F.lit("unknown"))
 
 
-def seconds_between(start: Column | str, end: Column | str) -> Column:
-    """Whole seconds from ``start`` to ``end`` (both ``TIMESTAMP_NTZ``)."""
-    return F.timestamp_diff("SECOND", _col(start), _col(end))
+def epoch_seconds(ts: Column | str) -> Column:
+    """Whole seconds of a wall-clock time since 1970.  Built from the fields of the
+    time, because Spark's timestamp differences pass through the session's zone and
+    lose an hour where its clocks change."""
+    ts = _col(ts)
+    days = F.datediff(ts.cast("date"), F.lit("1970-01-01").cast("date")).cast("bigint")
+    return days * 86400 + F.hour(ts) * 3600 + F.minute(ts) * 60 + F.second(ts)
+
 
+def time_of_seconds(seconds: Column) -> Column:
+    """The wall-clock time so many seconds after the start of 1970."""
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(secs=seconds)
 
-_EPOCH = "1970-01-01 00:00:00"
+
+def seconds_between(start: Column | str, end: Column | str) -> Column:
+    """Whole seconds from ``start`` to ``end`` (both ``TIMESTAMP_NTZ``)."""
+    return epoch_seconds(end) - epoch_seconds(start)
 
 
 def floor_time(ts: Column | str, seconds: int) -> Column:
     """Start of the ``seconds``-long interval holding ``ts``, aligned to the
     epoch (so hours and ten-minute windows align to the clock), staying a
     ``TIMESTAMP_NTZ``."""
-    epoch = F.lit(_EPOCH).cast("timestamp_ntz")
-    since = F.timestamp_diff("SECOND", epoch, _col(ts))
-    return F.timestamp_add("SECOND", since - F.pmod(since, F.lit(seconds)), epoch)
-
-
-def add_seconds(ts: Column | str, seconds: Column | int) -> Column:
-    """``ts`` shifted by a number of seconds, staying a ``TIMESTAMP_NTZ``."""
-    s = F.lit(seconds) if isinstance(seconds, int) else seconds
-    return F.timestamp_add("SECOND", s, _col(ts))
+    since = epoch_seconds(ts)
+    return time_of_seconds(since - F.pmod(since, F.lit(seconds)))

@@ -152,7 +152,7 @@ def byte_decreases(events: DataFrame) -> DataFrame:
     counters = ("bytes_sent", "bytes_received")
     order_cols = ("log_time", "duration_s", *counters)
     timed = complete_key(events).where(F.col("log_time").isNotNull())
-    b = timed.withColumn("__b", F.date_trunc("minute", "log_time"))
+    b = timed.withColumn("__b", floor_time("log_time", 60))
     order = F.struct(*order_cols)
     per_bucket = b.groupBy(*SESSION_KEY, "__b").agg(
         *[F.max_by(F.col(c), F.when(F.col(c).isNotNull(), order)).alias(f"__last_{c}") for c in counters]
@@ -326,7 +326,7 @@ def events_utc(events: DataFrame) -> DataFrame:
     offset = zone_offset_seconds("tz")
     return events.select(
         "line_id", "log_time", "tz",
-        F.timestamp_add("SECOND", -offset, F.col("log_time")).alias("utc_time"),
+        (F.col("log_time") + F.make_dt_interval(secs=-offset)).alias("utc_time"),
     )
 
 

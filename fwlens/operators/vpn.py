@@ -149,7 +149,7 @@ def brute_force_windows(events: DataFrame, min_failures: int = 10, window_s: int
     )
     return grouped.where(F.col("failures") >= min_failures).select(
         "remote_ip", "window_start",
-        F.timestamp_add("SECOND", F.lit(window_s), F.col("window_start")).alias("window_end"),
+        (F.col("window_start") + F.make_dt_interval(secs=F.lit(window_s))).alias("window_end"),
         "failures", "distinct_users",
     )
 
@@ -180,15 +180,15 @@ def success_after_failures(logins: DataFrame, lookback_s: int = 3600, min_failur
     timed = logins.where(F.col("login_time").isNotNull() & F.col("remote_ip").isNotNull())
     epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
     t = seconds_between(epoch, F.col("login_time"))
-    fails = timed.where(_is(FAIL)).select("remote_ip", t.alias("t"))
+    # one row for each second, so that an address under attack brings at most 3,600 an hour
+    fails = timed.where(_is(FAIL)).groupBy("remote_ip", t.alias("t")).agg(F.count("*").alias("__fail"))
     succ = timed.where(_is(SUCCESS)).select(
         "remote_ip", "user_name", "login_time", "tunnel_id", t.alias("t"),
     )
     bucket = F.floor(F.col("t") / F.lit(lookback_s)).cast("bigint")
     # Each failure is relevant to successes in its own bucket and the next.
     fail_rows = fails.withColumn("__b", bucket).select(
-        "remote_ip", F.explode(F.array(F.col("__b"), F.col("__b") + 1)).alias("__b"), "t",
-        F.lit(1).alias("__fail"),
+        "remote_ip", F.explode(F.array(F.col("__b"), F.col("__b") + 1)).alias("__b"), "t", "__fail",
     )
     succ_rows = succ.withColumn("__b", bucket).select(
         "remote_ip", "__b", "t", F.lit(0).alias("__fail"), "user_name", "login_time", "tunnel_id",

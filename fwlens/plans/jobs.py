@@ -23,7 +23,7 @@ from fwlens.operators import traffic as tr
 from fwlens.operators import vpn
 from fwlens.operators.ranking import global_rank
 from fwlens.plans import reports
-from fwlens.session import job_folder
+from fwlens.session import job_folder, stored
 from fwlens.sources import files, tables, uploads
 
 # The single log file that the file-scan job reads from the archive.
@@ -349,9 +349,9 @@ def traffic_report_from_records(spark: SparkSession, folder: str, output: str |
     records and returns the summary."""
     out = output or job_folder(spark, "traffic_report_from_records")
     events = rec.record_events(tables.traffic_records(spark, folder))
-    tr.traffic_detail(events).write.mode("overwrite").parquet(f"{out}/session_detail")
+    tr.traffic_detail(events).write.parquet(f"{out}/session_detail")
     detail = spark.read.parquet(f"{out}/session_detail")
-    tr.traffic_summary(detail).write.mode("overwrite").parquet(f"{out}/flow_summary")
+    tr.traffic_summary(detail).write.parquet(f"{out}/flow_summary")
     return spark.read.parquet(f"{out}/flow_summary")
 
 
@@ -361,8 +361,8 @@ def traffic_records_ingest(spark: SparkSession, folder: str, output: str | None
     event table."""
     out = output or job_folder(spark, "traffic_records_ingest")
     validated = rec.validate_records(tables.traffic_records(spark, folder))
-    rec.rejected_records(validated).write.mode("overwrite").parquet(f"{out}/quarantine")
-    rec.accepted_records(validated).write.mode("overwrite").parquet(f"{out}/events")
+    rec.rejected_records(validated).write.parquet(f"{out}/quarantine")
+    rec.accepted_records(validated).write.parquet(f"{out}/events")
     return spark.read.parquet(f"{out}/events")
 
 
@@ -400,17 +400,21 @@ def traffic_report_csv(spark: SparkSession, folder: str, output: str | None = No
 def vpn_report_dedup(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The VPN report over the archive with repeated lines dropped first."""
     out = output or job_folder(spark, "vpn_report_dedup")
-    return reports.vpn_report(ln.dedup_lines(tables.vpn_lines(spark, folder)), out)
+    lines = tables.vpn_lines(spark, folder)
+    # the first line with a zone is the first copy of its text, so dedup would not change the label
+    return reports.vpn_report(ln.dedup_lines(lines), out, label=ln.label_of(lines))
 
 
 def traffic_report_dedup(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The traffic report over the archive with repeated lines dropped first."""
     out = output or job_folder(spark, "traffic_report_dedup")
-    return reports.traffic_report(ln.dedup_lines(tables.traffic_lines(spark, folder)), out)
+    lines = tables.traffic_lines(spark, folder)
+    # the first line with a zone is the first copy of its text, so dedup would not change the label
+    return reports.traffic_report(ln.dedup_lines(lines), out, label=ln.label_of(lines))
 
 
 def _upload_lines(spark, folder):
-    return reports.upload_lines(uploads.decode_uploads(tables.log_files(spark, folder)))
+    return stored(reports.upload_lines(uploads.decode_uploads(tables.log_files(spark, folder))), "upload-lines")
 
 
 def vpn_report_from_uploads(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:

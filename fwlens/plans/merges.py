@@ -63,7 +63,7 @@ def parts(spark: SparkSession, table: str) -> DataFrame:
     """The rows of every recorded batch, without the batch id."""
     applied = applied_batches(spark, table)
     rows = spark.read.option("basePath", _parts_path(table)).parquet(f"{_parts_path(table)}/batch_id=*")
-    kept = rows.join(F.broadcast(applied.distinct()), "batch_id", "left_semi")
+    kept = rows.join(applied.distinct(), "batch_id", "left_semi")
     return kept.drop("batch_id")
 
 

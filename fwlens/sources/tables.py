@@ -14,26 +14,20 @@ from pyspark.sql import DataFrame, SparkSession
 LINE_COLUMNS = ("line_id", "source", "pos", "line")
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """``df`` spread over at least as many partitions as the cluster has cores.
-
-    A Parquet row group is read by one task, so a table written as a few large
-    row groups is parsed by a few cores while the rest wait.  When the scan has
-    fewer partitions than the default parallelism, a round-robin repartition
-    spreads the rows; on a large archive the scan already has thousands of
-    splits and the frame is returned as it is, with no extra shuffle.  Filters
-    and column pruning still reach the scan through the repartition.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
-
-
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """The Parquet table ``name`` stored in ``folder``, spread over the
-    cluster's cores (see :func:`spread`)."""
-    return spread(spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet"))
+# Number of partitions to deal the rows of each table read to; unset, a table is
+# read in the splits of its files.
+READ_PARTITIONS = "spark.fwlens.readPartitions"
+
+
+def read_table(spark: SparkSession, folder: str, name: str, partitions: int | None = None) -> DataFrame:
+    """The Parquet table ``name`` stored in ``folder``.
+
+    One task reads a Parquet row group, so a table written as a single row group
+    keeps all other cores idle.  For such a table ``partitions``, or the session
+    setting ``spark.fwlens.readPartitions``, deals the rows out again."""
+    table = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    partitions = partitions or int(spark.conf.get(READ_PARTITIONS, "0"))
+    return table.repartition(partitions) if partitions else table
 
 
 def traffic_lines(spark: SparkSession, folder: str) -> DataFrame:

@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fwlens.functions import event_time, extract_fields, lenient_long
+from fwlens.functions import event_time, extract_fields, floor_time, lenient_long
 from fwlens.operators import vpn
 from fwlens.operators.lines import prior_max
 
@@ -111,7 +111,7 @@ def traffic_volume_events(lines: DataFrame) -> DataFrame:
 
 def traffic_volume_part(kept: DataFrame) -> DataFrame:
     rows = kept.where(F.col("t").isNotNull() & F.col("devname").isNotNull())
-    return rows.groupBy("devname", F.date_trunc("hour", "t").alias("hour_start")).agg(
+    return rows.groupBy("devname", floor_time("t", 3600).alias("hour_start")).agg(
         F.count("*").alias("lines"),
         F.sum("bytes_sent").alias("bytes_sent"),
         F.sum("bytes_received").alias("bytes_received"),
@@ -145,8 +145,8 @@ def vpn_alert_events(lines: DataFrame) -> DataFrame:
 
 def vpn_failure_part(kept: DataFrame, window_s: int = 600) -> DataFrame:
     fails = kept.where((F.col("action") == vpn.FAIL) & F.col("t").isNotNull())
-    start = F.timestamp_seconds(F.floor(F.unix_seconds(F.col("t").cast("timestamp")) / window_s) * window_s)
-    return fails.groupBy("remote_ip", start.cast("timestamp_ntz").alias("window_start")).agg(
+    start = floor_time("t", window_s)
+    return fails.groupBy("remote_ip", start.alias("window_start")).agg(
         F.count("*").alias("failures"),
         F.collect_set("user_name").alias("users"),
     )
