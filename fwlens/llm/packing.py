@@ -36,7 +36,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 WHITE_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: White space with the word after it; no merge crosses the end of a word before white space.
 CHUNKS = re.compile(f"[{WHITE_SPACE}]*[^{WHITE_SPACE}]+|[{WHITE_SPACE}]+")
-REMEMBERED_CHUNKS = 50_000
+REMEMBERED_CHUNKS = 150_000
 
 SCHEMA = pa.schema([
     ("shard", pa.int32()), ("matrix", pa.int32()), ("n_rows", pa.int32()), ("row_tokens", pa.int32()),
@@ -55,19 +55,19 @@ class Tokenizer:
         merges = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
         self.encoding = tiktoken.Encoding("texts", pat_str=SPLIT_PATTERN, mergeable_ranks=merges, special_tokens={})
         self.end = max(merges.values()) + 1
-        self.known: dict[str, list[int]] = {}
+        self.known: dict[str, bytes] = {}
 
     def encode(self, text: str) -> np.ndarray:
-        known, ids = self.known, []
+        known, parts = self.known, []
         for chunk in CHUNKS.findall(text):
             found = known.get(chunk)
             if found is None:
                 if len(known) >= REMEMBERED_CHUNKS:
                     known.clear()
-                found = known[chunk] = self.encoding.encode_ordinary(chunk)
-            ids += found
-        ids.append(self.end)
-        return np.array(ids, np.uint32)
+                found = known[chunk] = np.array(self.encoding.encode_ordinary(chunk), np.uint32).tobytes()
+            parts.append(found)
+        parts.append(np.uint32(self.end).tobytes())
+        return np.frombuffer(b"".join(parts), np.uint32)
 
 
 @lru_cache(maxsize=1)
