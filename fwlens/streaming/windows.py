@@ -6,25 +6,26 @@ Spark's watermark moves once per micro-batch, so it cannot state that rule
 exactly; here each micro-batch is handled with batch DataFrame operators in
 ``foreachBatch``:
 
-* the greatest time of all earlier micro-batches is read back from the small
-  ``maxima/batch_id=<n>`` records the earlier batches wrote;
+* ``maxima/batch_id=<n>`` records the greatest time up to batch ``n``; the next
+  batch starts from it;
 * inside the batch, :func:`fwlens.operators.lines.prior_max` gives every line
   the greatest earlier time in ordered buckets (no single task holds the batch);
-* the kept lines are aggregated per key and window into
-  ``parts/batch_id=<n>``, and the batch's new maximum is recorded.
+* the kept lines are aggregated per key and window into ``parts/batch_id=<n>``;
+* a window can no longer change once its end is ``allowed_lateness`` or more before
+  the greatest time.  The batch that brings this about adds up the window's parts
+  and emits it to ``closed/batch_id=<n>``, so every window is emitted once.
 
-Both writes overwrite their batch's folder, so a micro-batch that runs again
-after a restart replaces its own output.  Reading sums the parts.  A window
-whose end is more than ``allowed_lateness`` before the greatest time seen can
-no longer change and is marked ``closed``.
+All writes overwrite their batch's folder and depend only on earlier batches, so a
+micro-batch that runs again after a restart replaces its own output.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass
+from datetime import datetime
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -33,52 +34,80 @@ from fwlens.operators import vpn
 from fwlens.operators.lines import prior_max
 
 DAY_S = 86400
+HOUR_S = 3600
+ALERT_WINDOW_S = 600
+ALERT_FAILURES = 10
 
 
-def _maxima(table: str) -> str:
-    return f"{table.rstrip('/')}/maxima"
+@dataclass(frozen=True)
+class WindowedCount:
+    """What a stream counts: ``events_of`` turns lines into rows with ``pos`` and ``t``
+    (the time the lateness rule looks at; null times never raise the maximum),
+    ``part_of`` aggregates a batch's kept rows, and ``totals_of`` adds up parts.
+    Windows begin at the column ``start`` and last ``length_s`` seconds."""
 
+    events_of: Callable[[DataFrame], DataFrame]
+    part_of: Callable[[DataFrame], DataFrame]
+    totals_of: Callable[[DataFrame], DataFrame]
+    start: str
+    length_s: int
 
-def _parts(table: str) -> str:
-    return f"{table.rstrip('/')}/parts"
+    def closed_by(self, newest: datetime | None, allowed_lateness_s: int) -> Column:
+        """Whether a window can no longer change once ``newest`` was seen."""
+        span = F.make_dt_interval(secs=F.lit(self.length_s + allowed_lateness_s))
+        return F.coalesce(F.col(self.start) + span <= wall_clock(newest), F.lit(False))
 
 
-def greatest_time_before(spark: SparkSession, table: str, batch_id: int):
+def wall_clock(time: datetime | None) -> Column:
+    """``time`` as a literal that no session time zone shifts."""
+    return F.lit(None if time is None else str(time)).cast("timestamp_ntz")
+
+
+def _folder(table: str, kind: str) -> str:
+    return f"{table.rstrip('/')}/{kind}"
+
+
+def _read(spark: SparkSession, table: str, kind: str) -> DataFrame:
+    return spark.read.option("basePath", _folder(table, kind)).parquet(f"{_folder(table, kind)}/batch_id=*")
+
+
+def greatest_time_before(spark: SparkSession, table: str, batch_id: int) -> datetime | None:
     """The greatest time of micro-batches before ``batch_id``, or None."""
-    try:
-        m = spark.read.option("basePath", _maxima(table)).parquet(f"{_maxima(table)}/batch_id=*")
-    except AnalysisException:
+    if batch_id == 0:
         return None
-    return m.where(F.col("batch_id") < batch_id).agg(F.max("t")).first()[0]
+    return spark.read.parquet(f"{_folder(table, 'maxima')}/batch_id={batch_id - 1}").first()["t"]
 
 
-def keep_in_time(events: DataFrame, before, allowed_lateness_s: int) -> DataFrame:
+def keep_in_time(events: DataFrame, before: datetime | None, allowed_lateness_s: int) -> DataFrame:
     """Rows of ``events`` (``pos``, ``t``) that are not too late."""
     with_prior = prior_max(events, [], "pos", "t", "__prior")
-    prior = F.greatest(F.col("__prior"), F.lit(before).cast("timestamp_ntz"))
+    prior = F.greatest(F.col("__prior"), wall_clock(before))
     late = F.col("t") < prior - F.make_dt_interval(secs=F.lit(allowed_lateness_s))
     return with_prior.where(~F.coalesce(late, F.lit(False))).drop("__prior")
 
 
-def start_windowed(lines: DataFrame, table: str, checkpoint: str,
-                   events_of: Callable[[DataFrame], DataFrame],
-                   part_of: Callable[[DataFrame], DataFrame],
+def start_windowed(lines: DataFrame, table: str, checkpoint: str, count: WindowedCount,
                    allowed_lateness_s: int = DAY_S, available_now: bool = True,
                    processing_time: str | None = None) -> StreamingQuery:
-    """Runs the stream: ``events_of`` turns a batch of lines into rows with
-    ``pos`` and ``t`` (the time the lateness rule looks at; null times never
-    raise the maximum) and ``part_of`` aggregates the kept rows."""
+    """Runs ``count`` over the stream of lines."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+
+        def write(rows: DataFrame, kind: str) -> None:
+            rows.write.mode("overwrite").parquet(f"{_folder(table, kind)}/batch_id={batch_id}")
+
         before = greatest_time_before(spark, table, batch_id)
-        events = events_of(batch)
-        kept = keep_in_time(events, before, allowed_lateness_s)
-        part_of(kept).write.mode("overwrite").parquet(f"{_parts(table)}/batch_id={batch_id}")
-        newest = events.agg(F.max("t").alias("t")).select(
-            F.greatest(F.col("t"), F.lit(before).cast("timestamp_ntz")).alias("t")
-        )
-        newest.write.mode("overwrite").parquet(f"{_maxima(table)}/batch_id={batch_id}")
+        events = count.events_of(batch).persist()
+        try:
+            write(count.part_of(keep_in_time(events, before, allowed_lateness_s)), "parts")
+            newest = events.agg(F.greatest(F.max("t"), wall_clock(before)).alias("t")).first()["t"]
+        finally:
+            events.unpersist()
+        closing = count.closed_by(newest, allowed_lateness_s) & ~count.closed_by(before, allowed_lateness_s)
+        parts = _read(spark, table, "parts").where((F.col("batch_id") <= batch_id) & closing)
+        write(count.totals_of(parts.drop("batch_id")), "closed")
+        write(spark.range(1).select(wall_clock(newest).alias("t")), "maxima")
 
     writer = lines.writeStream.option("checkpointLocation", checkpoint).foreachBatch(handle)
     if available_now:
@@ -88,12 +117,17 @@ def start_windowed(lines: DataFrame, table: str, checkpoint: str,
     return writer.start()
 
 
-def parts(spark: SparkSession, table: str) -> DataFrame:
-    return spark.read.option("basePath", _parts(table)).parquet(f"{_parts(table)}/batch_id=*").drop("batch_id")
+def closed_windows(spark: SparkSession, table: str) -> DataFrame:
+    """The windows emitted so far, each once and final, with the ``batch_id`` that closed it."""
+    return _read(spark, table, "closed")
 
 
-def newest_time(spark: SparkSession, table: str):
-    return spark.read.parquet(_maxima(table)).agg(F.max("t")).first()[0]
+def all_windows(spark: SparkSession, table: str, count: WindowedCount, allowed_lateness_s: int) -> DataFrame:
+    """The emitted windows and, with ``closed`` false, the present state of the others."""
+    newest = _read(spark, table, "maxima").agg(F.max("t")).first()[0]
+    still_open = _read(spark, table, "parts").where(~count.closed_by(newest, allowed_lateness_s))
+    return closed_windows(spark, table).drop("batch_id").withColumn("closed", F.lit(True)).unionByName(
+        count.totals_of(still_open.drop("batch_id")).withColumn("closed", F.lit(False)))
 
 
 # ------------------------------------------------------- hourly volume ----
@@ -111,29 +145,32 @@ def traffic_volume_events(lines: DataFrame) -> DataFrame:
 
 def traffic_volume_part(kept: DataFrame) -> DataFrame:
     rows = kept.where(F.col("t").isNotNull() & F.col("devname").isNotNull())
-    return rows.groupBy("devname", floor_time("t", 3600).alias("hour_start")).agg(
+    return rows.groupBy("devname", floor_time("t", HOUR_S).alias("hour_start")).agg(
         F.count("*").alias("lines"),
         F.sum("bytes_sent").alias("bytes_sent"),
         F.sum("bytes_received").alias("bytes_received"),
     )
 
 
-def start_traffic_volume(lines: DataFrame, table: str, checkpoint: str, **trigger) -> StreamingQuery:
-    return start_windowed(lines, table, checkpoint, traffic_volume_events, traffic_volume_part, **trigger)
-
-
-def traffic_volume_table(spark: SparkSession, table: str, allowed_lateness_s: int = DAY_S) -> DataFrame:
-    """Lines and bytes per device and hour, with ``closed`` telling whether the
-    hour can still change."""
-    newest = newest_time(spark, table)
-    totals = parts(spark, table).groupBy("devname", "hour_start").agg(
+def traffic_volume_totals(parts: DataFrame) -> DataFrame:
+    return parts.groupBy("devname", "hour_start").agg(
         F.sum("lines").cast("bigint").alias("lines"),
         F.coalesce(F.sum("bytes_sent"), F.lit(0)).cast("bigint").alias("bytes_sent"),
         F.coalesce(F.sum("bytes_received"), F.lit(0)).cast("bigint").alias("bytes_received"),
     )
-    end = F.col("hour_start") + F.expr("INTERVAL 1 HOUR")
-    limit = F.lit(newest).cast("timestamp_ntz") - F.make_dt_interval(secs=F.lit(allowed_lateness_s))
-    return totals.withColumn("closed", F.coalesce(end <= limit, F.lit(False)))
+
+
+TRAFFIC_VOLUME = WindowedCount(traffic_volume_events, traffic_volume_part, traffic_volume_totals, "hour_start", HOUR_S)
+
+
+def start_traffic_volume(lines: DataFrame, table: str, checkpoint: str, **options) -> StreamingQuery:
+    return start_windowed(lines, table, checkpoint, TRAFFIC_VOLUME, **options)
+
+
+def traffic_volume_table(spark: SparkSession, table: str, allowed_lateness_s: int = DAY_S) -> DataFrame:
+    """Lines and bytes per device and hour, with ``closed`` telling whether the
+    hour is final."""
+    return all_windows(spark, table, TRAFFIC_VOLUME, allowed_lateness_s)
 
 
 # ------------------------------------------------------ brute-force alerts ----
@@ -143,32 +180,32 @@ def vpn_alert_events(lines: DataFrame) -> DataFrame:
     return events.select("pos", F.col("login_time").alias("t"), "remote_ip", "user_name", "action")
 
 
-def vpn_failure_part(kept: DataFrame, window_s: int = 600) -> DataFrame:
+def vpn_failure_part(kept: DataFrame) -> DataFrame:
+    """Failures per address, window and user name: one row each, so that an address
+    that tries very many names is never gathered in one place."""
     fails = kept.where((F.col("action") == vpn.FAIL) & F.col("t").isNotNull())
-    start = floor_time("t", window_s)
-    return fails.groupBy("remote_ip", start.alias("window_start")).agg(
-        F.count("*").alias("failures"),
-        F.collect_set("user_name").alias("users"),
-    )
+    return fails.groupBy("remote_ip", floor_time("t", ALERT_WINDOW_S).alias("window_start"), "user_name").agg(
+        F.count("*").alias("failures"))
 
 
-def start_brute_force_alerts(lines: DataFrame, table: str, checkpoint: str, **trigger) -> StreamingQuery:
-    return start_windowed(lines, table, checkpoint, vpn_alert_events, vpn_failure_part, **trigger)
+def brute_force_totals(parts: DataFrame) -> DataFrame:
+    per_user = parts.groupBy("remote_ip", "window_start", "user_name").agg(F.sum("failures").alias("failures"))
+    totals = per_user.groupBy("remote_ip", "window_start").agg(
+        F.sum("failures").cast("bigint").alias("failures"), F.count("user_name").alias("distinct_users"))
+    return totals.where(F.col("failures") >= ALERT_FAILURES).select(
+        "remote_ip", "window_start",
+        (F.col("window_start") + F.make_dt_interval(secs=F.lit(ALERT_WINDOW_S))).alias("window_end"),
+        "failures", "distinct_users")
 
 
-def brute_force_alerts(spark: SparkSession, table: str, min_failures: int = 10, window_s: int = 600,
-                       allowed_lateness_s: int = DAY_S) -> DataFrame:
-    """Remote addresses with at least ``min_failures`` failed logins in a
-    ten-minute window, with distinct user names, and ``closed`` once the window
-    can no longer change."""
-    newest = newest_time(spark, table)
-    grouped = parts(spark, table).groupBy("remote_ip", "window_start").agg(
-        F.sum("failures").cast("bigint").alias("failures"),
-        F.size(F.array_distinct(F.flatten(F.collect_list("users")))).cast("bigint").alias("distinct_users"),
-    )
-    end = F.col("window_start") + F.make_dt_interval(secs=F.lit(window_s))
-    limit = F.lit(newest).cast("timestamp_ntz") - F.make_dt_interval(secs=F.lit(allowed_lateness_s))
-    return grouped.where(F.col("failures") >= min_failures).select(
-        "remote_ip", "window_start", end.alias("window_end"), "failures", "distinct_users",
-        F.coalesce(end <= limit, F.lit(False)).alias("closed"),
-    )
+BRUTE_FORCE = WindowedCount(vpn_alert_events, vpn_failure_part, brute_force_totals, "window_start", ALERT_WINDOW_S)
+
+
+def start_brute_force_alerts(lines: DataFrame, table: str, checkpoint: str, **options) -> StreamingQuery:
+    return start_windowed(lines, table, checkpoint, BRUTE_FORCE, **options)
+
+
+def brute_force_alerts(spark: SparkSession, table: str, allowed_lateness_s: int = DAY_S) -> DataFrame:
+    """Remote addresses with at least ten failed logins in a ten-minute window, with
+    the number of distinct user names, and ``closed`` telling whether the alert is final."""
+    return all_windows(spark, table, BRUTE_FORCE, allowed_lateness_s)
