@@ -16,10 +16,14 @@ cost of a merge is the size of the batch, not of the table.
 Reading merges the parts with an aggregate that is order-free (sums, minima,
 maxima, the last line of a session), so batches may arrive in any split and
 late lines land where they belong.
+
+Uploads are recorded by file as well (``files``), see :func:`merge_uploads`.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,6 +41,10 @@ def _parts_path(table: str) -> str:
     return f"{table.rstrip('/')}/parts"
 
 
+def _files_path(table: str) -> str:
+    return f"{table.rstrip('/')}/files"
+
+
 def applied_batches(spark: SparkSession, table: str) -> DataFrame:
     """The ids of the batches merged into ``table`` (none for a new table)."""
     try:
@@ -100,9 +108,29 @@ def session_table(spark: SparkSession, table: str) -> DataFrame:
 
 # ------------------------------------------------------------ uploads ----
 
-def merge_uploads(spark: SparkSession, table: str, batch_id: int, files: DataFrame) -> bool:
-    """Appends the decoded lines of a batch of uploads to the lines table."""
-    return merge_batch(spark, table, batch_id, uploads.decode_uploads(files))
+def ingested_files(spark: SparkSession, table: str) -> DataFrame:
+    """The ``file_id`` of every upload whose lines are in ``table``."""
+    try:
+        files = spark.read.option("basePath", _files_path(table)).parquet(f"{_files_path(table)}/batch_id=*")
+    except AnalysisException:
+        return spark.createDataFrame([], "file_id bigint")
+    return files.join(applied_batches(spark, table), "batch_id", "left_semi").select("file_id")
+
+
+def merge_uploads(spark: SparkSession, table: str, files: DataFrame) -> bool:
+    """Appends the decoded lines of those ``files`` that are not in the lines table yet;
+    False when there are none.
+
+    What is done is recorded by file, so after a stop the uploads may come again
+    in batches of any other size.  Each run has an id of its own; what a stopped run
+    left behind is never recorded, so it is not read.  One job at a time may write
+    to a table."""
+    new = files.join(ingested_files(spark, table), "file_id", "left_anti")
+    if new.isEmpty():
+        return False
+    batch_id = uuid.uuid4().int >> 65
+    new.select("file_id").write.mode("overwrite").parquet(f"{_files_path(table)}/batch_id={batch_id}")
+    return merge_batch(spark, table, batch_id, uploads.decode_uploads(new))
 
 
 def ingested_lines(spark: SparkSession, table: str) -> DataFrame:
