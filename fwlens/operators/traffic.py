@@ -183,10 +183,10 @@ def byte_decreases(events: DataFrame) -> DataFrame:
     return flagged.where(fell)
 
 
-def rejected_lines(lines: DataFrame) -> DataFrame:
-    """Traffic lines no report can use, with the first reason that applies:
-    ``no_record`` (session id or an address key absent), ``bad_key`` (a session
-    key column is null after typing) or ``bad_time`` (only the time is null)."""
+def with_reason(lines: DataFrame) -> DataFrame:
+    """Every line with ``reason``: the first that keeps it out of all reports, null for a
+    usable line.  ``no_record`` (session id or an address key absent), ``bad_key`` (a
+    session key column is null after typing) or ``bad_time`` (only the time is null)."""
     parsed = parse_traffic(lines)
     key_null = F.lit(False)
     for c in SESSION_KEY:
@@ -196,27 +196,32 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
         .when(key_null, F.lit("bad_key"))
         .when(F.col("log_time").isNull(), F.lit("bad_time"))
     )
-    return parsed.select("line_id", "source", "pos", reason.alias("reason"), "line").where(F.col("reason").isNotNull())
+    return parsed.select("line_id", "source", "pos", reason.alias("reason"), "line")
+
+
+def rejected_lines(lines: DataFrame) -> DataFrame:
+    """Traffic lines no report can use, each with its reason (see :func:`with_reason`)."""
+    return with_reason(lines).where(F.col("reason").isNotNull())
 
 
 def parse_quality_by_source(lines: DataFrame) -> DataFrame:
     """Per source: lines, usable lines, rejections by reason and repeats (lines
     that line dedup does not keep).
 
-    The kept copies are joined back on the unique ``line_id``, not on the text,
-    so a text repeated very often does not skew the join."""
-    rejected = rejected_lines(lines).select("line_id", "reason")
-    kept = dedup_lines(lines).select("line_id", F.lit(True).alias("__kept"))
-    tagged = lines.select("line_id", "source").join(rejected, "line_id", "left").join(kept, "line_id", "left")
+    Lines and kept copies are counted per source first, so only those small tables
+    are joined."""
     r = F.col("reason")
-    return tagged.groupBy("source").agg(
+    counts = with_reason(lines).groupBy("source").agg(
         F.count("*").alias("lines"),
         F.count_if(r.isNull()).alias("usable"),
         F.count_if(r == "no_record").alias("no_record"),
         F.count_if(r == "bad_key").alias("bad_key"),
         F.count_if(r == "bad_time").alias("bad_time"),
-        F.count_if(F.col("__kept").isNull()).alias("repeated"),
     )
+    kept = dedup_lines(lines).groupBy(F.col("source").alias("kept_source")).agg(F.count("*").alias("kept"))
+    joined = counts.join(kept, F.col("source").eqNullSafe(F.col("kept_source")), "left")
+    repeated = F.col("lines") - F.coalesce(F.col("kept"), F.lit(0))
+    return joined.select(*counts.columns, repeated.alias("repeated"))
 
 
 def top_talkers(detail: DataFrame, n: int = 10) -> DataFrame:
