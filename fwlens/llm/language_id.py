@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fwlens.llm.tables import fold_of, read_table, text_slices
+from fwlens.llm.tables import fold_of, read_table, sent_in_small_batches, text_slices
 
 DIMENSIONS = 1024
 NGRAM = 3
@@ -116,7 +116,7 @@ def learn_prototypes(docs: DataFrame, text: str = "text", lang: str = "lang") ->
                                          pa.schema([("lang", pa.string()), ("place", pa.list_(pa.int32())),
                                                     ("value", pa.list_(pa.float64()))]))
 
-    rows = docs.select(F.col(text).alias("text"), F.col(lang).cast("string").alias("lang")).dropna()
+    rows = sent_in_small_batches(docs).select(F.col(text).alias("text"), F.col(lang).cast("string").alias("lang")).dropna()
     parts = rows.mapInArrow(bundle, "lang string, place array<int>, value array<double>")
     sums = (parts.select("lang", F.explode(F.arrays_zip("place", "value")).alias("x"))
             .groupBy("lang", "x.place").agg(F.sum("x.value").alias("value"))

@@ -24,7 +24,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fwlens.llm.tables import read_table
+from fwlens.llm.tables import read_table, sent_in_small_batches
 
 ROW_TOKENS = 2048
 MATRIX_ROWS = 256
@@ -189,7 +189,7 @@ def pack_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", tok
                     yield from flush()
         yield from flush()
 
-    return docs.select(F.col(key).cast("long"), F.col(text)).mapInArrow(matrices, DDL)
+    return sent_in_small_batches(docs).select(F.col(key).cast("long"), F.col(text)).mapInArrow(matrices, DDL)
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:

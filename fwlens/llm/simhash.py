@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fwlens.llm.components import connected_components
-from fwlens.llm.tables import read_table
+from fwlens.llm.tables import read_table, sent_in_small_batches
 from fwlens.session import stored
 
 BITS = 64
@@ -174,8 +174,8 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     share the fingerprint 0 and are linked like any other.  A null key never names
     a group unless all keys in it are null.  Other columns are not read.
     """
-    prints = stored(docs.select(F.col(key).alias("key"), fingerprint_column(F.col(text), shingle_words)
-                                .alias("fingerprint")), "fingerprints")
+    prints = stored(sent_in_small_batches(docs).select(F.col(key).alias("key"), fingerprint_column(F.col(text), shingle_words)
+                                                       .alias("fingerprint")), "fingerprints")
     smallest = prints.groupBy("fingerprint").agg(F.min("key").alias("smallest"))
     roots = connected_components(near_links(smallest.select("fingerprint"), max_bits))
     rooted = (smallest.join(roots, smallest.fingerprint == roots.node, "left")

@@ -17,6 +17,16 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def sent_in_small_batches(df: DataFrame, rows: int = 512) -> DataFrame:
+    """``df``, after having its session send Python tasks at most ``rows`` rows at a time.
+    Spark holds a batch outside its heap, several times over while it is sent; with
+    long texts and the usual 10,000 rows that takes hundreds of megabytes a task."""
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(df.sparkSession.conf.get(setting)) <= rows:
+        df.sparkSession.conf.set(setting, str(rows))
+    return df
+
+
 def fold_of(key: str, folds: int) -> Column:
     """The fold 0..folds-1 of a row: CRC-32 of the key written as text.  A null
     key counts as the empty text, which is fold 0."""
