@@ -18,6 +18,7 @@ from fwlens.functions.values import (
     seconds_between,
     service_for_port,
     service_or_unknown,
+    to_utc,
     zone_label,
     zone_offset_seconds,
 )
@@ -26,5 +27,5 @@ __all__ = [
     "PORT_SERVICES", "QUOTED_TOKEN", "TRAFFIC_KEYS", "VPN_KEYS", "WHITESPACE",
     "event_time", "extract_fields", "floor_time", "lenient_long",
     "named_field", "seconds_between", "service_for_port", "service_or_unknown",
-    "spaced", "with_field_entries", "zone_label", "zone_offset_seconds",
+    "spaced", "to_utc", "with_field_entries", "zone_label", "zone_offset_seconds",
 ]

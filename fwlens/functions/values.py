@@ -6,6 +6,7 @@ runs in generated JVM code with no Python in the loop.
 
 from __future__ import annotations
 
+import re
 from itertools import chain
 
 from pyspark.sql import Column
@@ -55,6 +56,18 @@ def event_time(date: Column | str, time: Column | str) -> Column:
     return F.when(date.rlike(DATE_PATTERN) & time.rlike(TIME_PATTERN), ts)
 
 
+def normal_date(date: Column | str, layouts: tuple[str, ...]) -> Column:
+    """A date in any of ``layouts`` (``YYYY``, ``MM`` and ``DD`` in any order, with other
+    characters between them) as ``YYYY-MM-DD``; null if none fits."""
+    found = []
+    for layout in layouts:
+        order = sorted(("YYYY", "MM", "DD"), key=layout.index)
+        pattern = re.escape(layout).replace("YYYY", r"(\d{4})").replace("MM", r"(\d{2})").replace("DD", r"(\d{2})")
+        parts = [F.regexp_extract(_col(date), f"^{pattern}$", order.index(part) + 1) for part in ("YYYY", "MM", "DD")]
+        found.append(F.when(_col(date).rlike(f"^{pattern}$"), F.concat_ws("-", *parts)))
+    return F.coalesce(*found)
+
+
 def label_of_zone_hours(g: Column) -> Column:
     """``UTC+8`` from a sign and two hour digits such as ``+08``; null for ``""``."""
     label = F.concat(F.lit("UTC"), F.substring(g, 1, 1), F.substring(g, 2, 2).cast("int").cast("string"))
@@ -80,6 +93,11 @@ def zone_offset_seconds(tz: Column | str) -> Column:
     return F.when(ok, sign * (hours * 3600 + minutes * 60))
 
 
+def to_utc(log_time: Column | str, tz: Column | str) -> Column:
+    """A wall-clock time moved to UTC by its logged zone; null without a usable one."""
+    return _col(log_time) + F.make_dt_interval(secs=-zone_offset_seconds(tz))
+
+
 def service_or_unknown(service: Column | str) -> Column:
     """The logged service, ``unknown`` when the key is absent; ``''`` stays."""
     return F.coalesce(_col(service), F.lit("unknown"))

@@ -22,7 +22,7 @@ from fwlens.functions import (
     seconds_between,
     service_or_unknown,
     zone_label,
-    zone_offset_seconds,
+    to_utc,
 )
 from fwlens.operators.lines import dedup_lines, prior_max
 
@@ -328,11 +328,7 @@ def device_timezones(lines: DataFrame) -> DataFrame:
 def events_utc(events: DataFrame) -> DataFrame:
     """Events with their local time shifted to UTC by the line's own zone
     offset (``+0530`` counts); null without a usable zone.  Needs ``tz``."""
-    offset = zone_offset_seconds("tz")
-    return events.select(
-        "line_id", "log_time", "tz",
-        (F.col("log_time") + F.make_dt_interval(secs=-offset)).alias("utc_time"),
-    )
+    return events.select("line_id", "log_time", "tz", to_utc("log_time", "tz").alias("utc_time"))
 
 
 _OCTET = r"(\d+)"
