@@ -19,8 +19,8 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def sent_in_small_batches(df: DataFrame, rows: int = 512) -> DataFrame:
     """``df``, after having its session send Python tasks at most ``rows`` rows at a time.
-    Spark holds a batch outside its heap, several times over while it is sent; with
-    long texts and the usual 10,000 rows that takes hundreds of megabytes a task."""
+    Spark holds each batch outside its heap, so 10,000 long texts at once, the usual
+    number, take memory that the executor's heap setting does not bound."""
     setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
     if not 0 < int(df.sparkSession.conf.get(setting)) <= rows:
         df.sparkSession.conf.set(setting, str(rows))
