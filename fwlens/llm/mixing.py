@@ -14,6 +14,9 @@ for each source and plans (sources x shards) numbers.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 import numpy as np
 import pandas as pd
 import xxhash
@@ -29,6 +32,8 @@ MAX_REPEATS = 3
 LEAST_BLOCKS = 4096
 BLOCK_WORDS = 1_000_000
 SHARD_WORDS = 10_000_000
+#: Up to so many drawn blocks are sent to every executor, which saves a shuffle of all texts.
+SENT_BLOCKS = 1_000_000
 SEED = 20
 
 
@@ -118,7 +123,7 @@ class Mix:
 
     def in_blocks(self, rows: DataFrame) -> DataFrame:
         """``rows`` (with columns source and draw) with the figures and the block of each."""
-        joined = rows.join(self.sources.withColumnRenamed("source", "name"), F.col("source").eqNullSafe(F.col("name")))
+        joined = rows.join(F.broadcast(self.sources.withColumnRenamed("source", "name")), F.col("source").eqNullSafe(F.col("name")))
         return joined.drop("name").withColumn("block", F.pmod("draw", "blocks"))
 
     def repeats(self) -> DataFrame:
@@ -141,12 +146,28 @@ class Mix:
             return blocks[["source_no", "block", "place"]].assign(shard=shard)
 
         dealt = self.drawn.groupBy("source_no").applyInPandas(deal, "source_no int, block long, place long, shard long")
+        if sum(quota.values()) <= SENT_BLOCKS:
+            dealt = F.broadcast(dealt)
         rows = self.docs.select(F.struct("*").alias("doc"), F.col(source).cast("string").alias("source"),
                                 F.xxhash64(key, text).alias("draw"))
         mixed = self.in_blocks(rows).join(dealt, ["source_no", "block"])
         return (mixed.repartition(shards, "shard").sortWithinPartitions("shard", F.xxhash64("draw", "place"))
                 .select("doc.*"))
 
+    def taken(self) -> DataFrame:
+        """The words that the mix holds of each document, counted in the mix itself,
+        which is dealt out and written first."""
+        key, source, text = self.names
+        same = {"source": F.col(source).cast("string"), "draw": F.xxhash64(key, text), "key": F.col(key)}
+        held = (stored(self.documents(), "mix").groupBy(*(c.alias(f"held_{n}") for n, c in same.items()))
+                .agg(F.count("*").alias("held")))
+        # rows alike in source, key and text share what the mix holds of them
+        alike = self.sizes.groupBy(*same, "size").agg(F.count("*").alias("rows"))
+        found = alike.join(held, reduce(and_, (F.col(n).eqNullSafe(F.col(f"held_{n}")) for n in same)), "left")
+        each = found.withColumn("row", F.explode(F.sequence(F.lit(1), F.col("rows"))))
+        words = F.col("size") * F.expr("coalesce(held, 0) div rows")
+        return self.in_blocks(each).select("key", "size", "source_size", "target", words.alias("taken"))
+
 
 def plan_mix(docs: DataFrame, key: str = "doc_id", source: str = "source", text: str = "text",
              weights: tuple[float, ...] = WEIGHTS, max_repeats: int = MAX_REPEATS) -> Mix:
@@ -162,5 +183,4 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """What a mix of all document sources takes from each document: its words, those
     of its source, the source's target, and the words taken, repeats counted."""
     plan = plan_mix(read_table(spark, folder, "documents"))
-    return plan.repeats().select(F.col("key").alias("doc_id"), "size", "source_size", "target",
-                                 (F.col("size") * F.col("times")).alias("taken"))
+    return plan.taken().withColumnRenamed("key", "doc_id")

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import os
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from fwlens.llm.decontamination import benchmark_items, build_index, contamination, drop_contaminated, proximity_matches
-from fwlens.llm.mixing import plan_mix, shard_quotas, target_sizes
+from fwlens.llm.mixing import Mix, plan_mix, shard_quotas, source_mix, target_sizes
 from fwlens.llm.packing import Tokenizer, best_fit, pack_documents
 from fwlens.llm.simhash import keep_one_per_group, linked_in_bucket, near_links, near_duplicate_groups
 
@@ -113,6 +114,26 @@ def test_the_mix_meets_its_targets(spark):
     assert plan_mix(docs.limit(0)).documents().count() == 0
 
 
+def test_taken_words_are_those_of_the_dealt_mix(spark, tmp_path, monkeypatch):
+    rows = [(i, ("a", "b", None)[i % 3], "w " * (i % 50)) for i in range(600)] + [(7, "b", "w w w")] * 3 + [(None, "a", None)]
+    spark.createDataFrame(rows, "doc_id long, source string, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    dealt, documents = [], Mix.documents
+
+    def all_but_one(plan):
+        dealt.append(documents(plan).where("doc_id is null or doc_id <> 4"))
+        return dealt[-1]
+
+    monkeypatch.setattr(Mix, "documents", all_but_one)
+    taken = source_mix(spark, str(tmp_path)).collect()
+    assert len(taken) == len(rows) and [r.taken for r in taken if r.doc_id == 4] == [0]
+    held, found = Counter(), Counter()
+    for r in dealt[0].collect():
+        held[r.doc_id] += len((r.text or "").split())
+    for r in taken:
+        found[r.doc_id] += r.taken
+    assert +found == +held and held.total() > 0
+
+
 def test_best_fit_matches_a_plain_search():
     rng = np.random.default_rng(2)
     lengths = rng.integers(1, 101, 500)
