@@ -11,8 +11,9 @@ contains, and builds its automaton from the answers:
   with the log-probability that the context sets aside for words not seen after it.
 
 One walk over each text, from left to right, carries the state along and adds up
-the weights.  N-grams travel as sorted 64-bit hashes packed into binary columns,
-one row for each pair of block and hash range.
+the weights.  N-grams travel as sorted 56-bit hashes packed into binary columns,
+one row for each pair of block and hash range.  Among ten thousand million n-grams,
+about one in seven million shares its hash with another.
 
 Smoothing: a context seen *c* times adds to the counts after it
 ``breadth * c ** growth`` further words, drawn from the next shorter context.
@@ -22,17 +23,18 @@ probabilities after a context add up to 1.
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
-from fwlens.llm.tables import coded_words, fold_of, read_table
+from fwlens.llm.tables import coded_words, fold_of, read_table, sent_in_small_batches
 
 #: Text bytes of a block, and blocks whose n-grams meet in one counting task.
 BLOCK_BYTES = 4 << 20
@@ -40,6 +42,7 @@ BLOCKS_PER_RANGE = 4
 END, START = b"\n", b"\n\n"  # no word holds white space
 MIX = np.uint64(0x9E3779B97F4A7C15)
 ONE = np.uint64(1)
+HASH_BITS = 56
 
 COUNTS = pa.schema([("block", pa.int64()), ("range", pa.int64()), ("grams", pa.binary()), ("counts", pa.binary()),
                     ("tokens", pa.int64()), ("kinds", pa.int64())])
@@ -83,7 +86,7 @@ class Block:
             hashes.append(longer)
             ends.append(at)
         every = np.concatenate([h[at] for h, at in zip(hashes, ends)])
-        self.keys, first, ids = np.unique(every, return_index=True, return_inverse=True)
+        self.keys, first, ids = np.unique(every & np.uint64((1 << HASH_BITS) - 1), return_index=True, return_inverse=True)
         self.place = np.full((order, len(word)), -1, np.int64)  # the n-gram of each length that ends at a position
         size = np.repeat(np.arange(order), [len(at) for at in ends])
         self.place[size, np.concatenate(ends)] = ids
@@ -97,20 +100,38 @@ class Block:
 
 
 def _pack(numbers: np.ndarray) -> bytes:
-    """Whole numbers, byte plane by byte plane: small ones compress to little."""
-    return np.ascontiguousarray(numbers.astype("<u8").view(np.uint8).reshape(-1, 8).T).tobytes()
+    """How many whole numbers, and the numbers byte plane by byte plane, where small ones compress to little."""
+    planes = np.ascontiguousarray(numbers.astype("<u8").view(np.uint8).reshape(-1, 8).T)
+    return len(numbers).to_bytes(8, "little") + pa.compress(planes.tobytes(), codec="zstd", asbytes=True)
 
 
 def _unpack(data: bytes) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view("<u8").reshape(-1)
+    n = int.from_bytes(data[:8], "little")
+    planes = pa.decompress(data[8:], 8 * n, codec="zstd", asbytes=True) if n else b""
+    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(8, n).T).view("<u8").reshape(-1)
+
+
+def _packed_text(text: Column) -> Column:
+    """Texts as compressed UTF-8, since they are shuffled; a null text as an empty one."""
+    @F.arrow_udf("binary")
+    def pack(texts: pa.Array) -> pa.Array:
+        return pa.array([pa.compress((t or "").encode(), codec="zstd", asbytes=True) for t in texts.to_pylist()], pa.binary())
+
+    return pack(text)
+
+
+def _texts(table: pa.Table) -> pa.Array:
+    sizes = table["bytes"].to_pylist()
+    return pa.array([pa.decompress(t, n, codec="zstd", asbytes=True).decode() if n else ""
+                     for t, n in zip(table["text"].to_pylist(), sizes)], pa.string())
 
 
 def _ask(order: int, ranges: int) -> Callable[[pa.Table], pa.Table]:
     def ask(table: pa.Table) -> pa.Table:
         """A block's n-grams, as steps between sorted hashes, and its own training counts."""
-        block = Block(table["text"].combine_chunks(), order)
+        block = Block(_texts(table), order)
         counts = block.counts(~table["held_out"].to_numpy())
-        cuts = np.searchsorted(block.keys, np.array([(i << 64) // ranges for i in range(1, ranges)], np.uint64))
+        cuts = np.searchsorted(block.keys, np.array([(i << HASH_BITS) // ranges for i in range(1, ranges)], np.uint64))
         return pa.table({
             "block": [table["block"][0].as_py()] * ranges, "range": range(ranges),
             "grams": [_pack(np.diff(k, prepend=np.uint64(0))) for k in np.split(block.keys, cuts)],
@@ -158,10 +179,11 @@ class Automaton:
         self.width = block.start + 1
         arcs = np.flatnonzero((known | (size == 1)) & (block.words[example] != block.start))
         self.arcs = dict(zip((source[arcs] * self.width + block.words[example[arcs]]).tolist(), arcs.tolist()))
-        self.weight = np.log10(chance).tolist()
-        self.target = target.tolist()
-        self.failure = [0, *np.where(shorter >= 0, state[shorter], 0).tolist()]
-        self.set_aside = [0.0, *np.log10(reserve / (counts + reserve)).tolist()]
+        # arrays of the standard library: quick to read one by one, and much smaller than lists
+        self.weight = array("d", np.log10(chance).tobytes())
+        self.target = array("q", target.tobytes())
+        self.failure = array("q", np.append(0, np.where(shorter >= 0, state[shorter], 0)).tobytes())
+        self.set_aside = array("d", np.append(0.0, np.log10(reserve / (counts + reserve))).tobytes())
         self.first = int(state[block.place[0, 0]]) if len(block.words) else 0
 
     def walk(self, words: list[int]) -> float:
@@ -183,7 +205,7 @@ def _score(order: int, smoothing: Smoothing, schema: pa.Schema) -> Callable[[pa.
     def score(docs: pa.Table, answers: pa.Table) -> pa.Table:
         if not len(docs):
             return schema.empty_table()
-        block = Block(docs["text"].combine_chunks(), order)
+        block = Block(_texts(docs), order)
         by_range = np.argsort(answers["range"].to_numpy())
         counts = np.concatenate([_unpack(answers["counts"][i].as_py()) for i in by_range]).astype(np.int64)
         tokens, kinds = (int(np.sum(answers[c].to_numpy())) for c in ("tokens", "kinds"))
@@ -203,7 +225,7 @@ def _score(order: int, smoothing: Smoothing, schema: pa.Schema) -> Callable[[pa.
 
 
 def score_texts(docs: DataFrame, key: str = "doc_id", text: str = "text", held_out: str = "held_out",
-                order: int = 2, smoothing: Smoothing = Smoothing()) -> DataFrame:
+                order: int = 3, smoothing: Smoothing = Smoothing()) -> DataFrame:
     """Scores every text with a model of the rows whose ``held_out`` is false.
 
     Returns one row per row of ``docs``: ``key``, ``held_out``, ``n_tokens`` (words
@@ -216,8 +238,10 @@ def score_texts(docs: DataFrame, key: str = "doc_id", text: str = "text", held_o
     size = docs.agg(F.sum(F.octet_length(F.col(text)))).first()[0] or 0
     blocks = int(size // BLOCK_BYTES) + 1
     ranges = blocks // BLOCKS_PER_RANGE + 1
-    dealt = docs.select(F.col(key).alias("key"), F.col(text).alias("text"), F.col(held_out).alias("held_out"),
-                        F.pmod(F.xxhash64(F.col(key), F.col(text)), F.lit(blocks)).alias("block"))
+    dealt = sent_in_small_batches(docs).select(
+        F.col(key).alias("key"), _packed_text(F.col(text)).alias("text"), F.col(held_out).alias("held_out"),
+        F.coalesce(F.octet_length(F.col(text)), F.lit(0)).alias("bytes"),
+        F.pmod(F.xxhash64(F.col(key), F.col(text)), F.lit(blocks)).alias("block"))
     asked = dealt.groupBy("block").applyInArrow(_ask(order, ranges), COUNTS_DDL)
     counted = asked.groupBy("range").applyInArrow(_answer, COUNTS_DDL)
     key_type = dealt.schema["key"].dataType

@@ -16,35 +16,42 @@ TEXTS = [(1, "The cat sat.", False), (2, "the cat ran far", False), (3, None, Fa
          (5, "", True), (1, "The cat sat.", False), (None, "the cat " * 300, True)]
 
 
-def expected_score(text, train, smoothing):
-    """The same smoothing, written down directly for word pairs."""
+def expected_score(text, train, smoothing, order):
+    """The same smoothing, written down directly."""
     words = lambda t: [w.decode() for w in (t or "").encode().lower().split()] + ["</s>"]
-    singles, pairs = Counter(), Counter()
+    grams = Counter()
     for t in train:
-        w = words(t)
-        singles.update(w)
-        pairs.update(zip(["<s>", *w], w))
-    before = singles + Counter({"<s>": len(train)})
+        w = ["<s>", *words(t)]
+        grams.update(tuple(w[i:i + n]) for n in range(1, order + 1) for i in range(len(w) - n + 1))
+    singles = {g[0]: c for g, c in grams.items() if len(g) == 1 and g != ("<s>",)}
     n, kinds, total, base = sum(singles.values()), len(singles), 0.0, 0.0
-    for a, b in zip(["<s>", *words(text)], words(text)):
-        alone = (singles[b] or kinds + 1) / (n + kinds + 1)
-        extra = smoothing.breadth * before[a] ** smoothing.growth
-        total += math.log10((pairs[a, b] + extra * alone) / (before[a] + extra) if before[a] else alone)
-        base += math.log10((singles[b] + 0.1) / (n + 0.1 * (kinds + 1)))
+
+    def chance(context, word):
+        if not context:
+            return (singles.get(word) or kinds + 1) / (n + kinds + 1)
+        seen, shorter = grams[context], chance(context[1:], word)
+        extra = smoothing.breadth * seen ** smoothing.growth
+        return (grams[*context, word] + extra * shorter) / (seen + extra) if seen else shorter
+
+    w = ["<s>", *words(text)]
+    for i in range(1, len(w)):
+        total += math.log10(chance(tuple(w[max(0, i - order + 1):i]), w[i]))
+        base += math.log10((singles.get(w[i], 0) + 0.1) / (n + 0.1 * (kinds + 1)))
     return total, base
 
 
-def test_scores_equal_the_smoothing_formula(spark):
+@pytest.mark.parametrize("order, options", [(3, {}), (2, {"order": 2})])
+def test_scores_equal_the_smoothing_formula(spark, order, options):
     docs = spark.createDataFrame(TEXTS, "doc_id long, text string, held_out boolean").withColumn("score", F.lit("clash"))
-    rows = score_texts(docs).collect()
+    rows = score_texts(docs, **options).collect()
     assert len(rows) == len(TEXTS)
     train = [t for _, t, held in TEXTS if not held]
     texts = {k: t for k, t, _ in TEXTS}
     for r in rows:
-        score, base = expected_score(texts[r.doc_id], train, Smoothing())
+        score, base = expected_score(texts[r.doc_id], train, Smoothing(), order)
         assert r.score == pytest.approx(score) and r.base_score == pytest.approx(base)
         assert r.n_tokens == len((texts[r.doc_id] or "").encode().split()) + 1
-    assert score_texts(docs.limit(0)).count() == 0
+    assert score_texts(docs.limit(0), **options).count() == 0
 
 
 def test_longer_ngrams_give_a_probability(spark):
