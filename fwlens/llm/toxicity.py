@@ -39,6 +39,7 @@ LEXICON_SIZE, LEAST_DOCUMENTS, LEAST_Z = 5000, 3, 4.0
 FIT_ROWS = 50_000
 TOXIC_FROM = 0.7
 ORDINARY = re.compile(r"(?:([^\W\d_])(?!\1\1))*")
+DOUBLED = re.compile(r"(.)\1")
 LETTER = re.compile(r"[^\W\d_]")
 
 
@@ -53,7 +54,7 @@ class Speller:
         """The words that a lower-case token without white space stands for."""
         core = token.strip(".,;:?!\"'()[]{}<>#%&*~^=/\\-_`|+$")
         if ORDINARY.fullmatch(core) and token[:1] not in "$(|+":
-            return (core,) if core else ()
+            return (self.without_repeats(core),) if core else ()
         if not LETTER.search(token):
             return ()
         found = self.known.get(token)
@@ -64,6 +65,19 @@ class Speller:
             found = self.known[token] = self.decode(token[start - (start > 0 and token[start - 1] in "$(|+"):].rstrip(".,;:?!\"'#%&*") or core)
         return found
 
+    def without_repeats(self, word: str) -> str:
+        """What :meth:`decode` finds for a word of letters, none of them more than twice in
+        a row.  The trigrams that tell a double letter from a single one hold no other
+        letter that is in doubt, so each is judged by itself."""
+        chance, closed = self.trigrams.get, f"{EDGE}{word}{EDGE}"
+
+        def likelier(double: re.Match[str]) -> str:
+            before, after, both, one = closed[double.start()], closed[double.end() + 1], double[0], double[1]
+            kept = chance(before + both, self.unseen) + chance(both + after, self.unseen)
+            return both if kept >= REPEATED + chance(before + one + after, self.unseen) else one
+
+        return DOUBLED.sub(likelier, word)
+
     def decode(self, written: str) -> tuple[str, ...]:
         """The likeliest words behind a written form, by Viterbi decoding; a state is
         the last two characters."""

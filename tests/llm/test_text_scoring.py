@@ -94,7 +94,12 @@ def test_disguised_insults_are_restored_and_found(spark):
     labels = spark.createDataFrame([(i, int(x)) for i, _, x in texts] + [(3, None), (None, 1)], "doc_id long, toxic int")
     model = learn_toxicity(docs, labels)
     assert model.speller.restore("1d10t!!") == ("idiot",) and model.speller.restore("weather,") == ("weather",)
-    asked = ["you 1d10t", "you i d i o t", "you idiiiiot", "we went to the market", "", None, "good " * 20_000]
+    for word in ("idioot", "iidiot", "idiott", "iiddiioott"):
+        assert model.speller.restore(word) == ("idiot",)
+    for word in ("good", "goood", "aabboutt", "indeed", "iindeed", "wweeaatthheerr", "ss", "xxyyzz"):
+        assert model.speller.restore(word) == model.speller.decode(word)
+    assert model.speller.restore("good") == ("good",)
+    asked = ["you 1d10t", "you i d i o t", "you idiiiiot", "you iddiot", "we went to the market", "", None, "good " * 20_000]
     scores = [r[0] for r in spark.createDataFrame([(t,) for t in asked], "text string").select(model.column(F.col("text"))).collect()]
-    assert all(s >= 0.7 for s in scores[:3]) and all(s < 0.3 for s in scores[3:])
+    assert all(s >= 0.7 for s in scores[:4]) and all(s < 0.3 for s in scores[4:])
     assert learn_toxicity(docs, labels.limit(0)).lexicon == {}
