@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
 from fwlens.llm.components import connected_components
-from fwlens.llm.tables import coded_words, read_table, sent_in_small_batches, text_slices
+from fwlens.llm.tables import coded_words, gives_memory_back, read_table, sent_in_small_batches, text_slices
 from fwlens.session import stored
 
 BUCKETS = 256
@@ -131,6 +131,7 @@ def _sketched(docs: DataFrame, words: int) -> DataFrame:
     schema = pa.schema([("key", to_arrow_type(docs.schema["key"].dataType)), ("n_shingles", pa.int64()),
                         ("set_id", pa.int64()), ("registers", pa.binary()), ("text", pa.binary()), ("bytes", pa.int64())])
 
+    @gives_memory_back
     def sketches(batches):
         for batch in batches:
             for a, b in text_slices(batch["text"]):

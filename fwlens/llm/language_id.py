@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fwlens.llm.tables import fold_of, read_table, sent_in_small_batches, text_slices
+from fwlens.llm.tables import fold_of, gives_memory_back, read_table, sent_in_small_batches, text_slices
 
 DIMENSIONS = 1024
 NGRAM = 3
@@ -103,6 +103,7 @@ def _small_parts(texts: pa.Array) -> Iterator[tuple[int, int]]:
 
 def learn_prototypes(docs: DataFrame, text: str = "text", lang: str = "lang") -> dict[str, np.ndarray]:
     """One prototype for each value of ``lang``, from all rows with a text and a language."""
+    @gives_memory_back
     def bundle(batches):
         sums: dict[str, np.ndarray] = {}
         for batch in batches:

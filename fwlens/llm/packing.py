@@ -24,7 +24,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fwlens.llm.tables import read_table, sent_in_small_batches
+from fwlens.llm.tables import gives_memory_back, read_table, sent_in_small_batches
 
 ROW_TOKENS = 2048
 MATRIX_ROWS = 256
@@ -169,6 +169,7 @@ def pack_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", tok
     with open(os.path.join(folder, vocabulary), "rb") as file:
         ranks = file.read()
 
+    @gives_memory_back
     def matrices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = _tokenizer(ranks)
         shard, number, held, waiting = TaskContext.get().partitionId(), 0, 0, []

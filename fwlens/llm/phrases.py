@@ -17,7 +17,7 @@ hash shows whether different phrases share a fingerprint; those are counted agai
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
+from functools import cached_property, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -27,11 +27,11 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fwlens.llm.tables import read_table, sent_in_small_batches, text_slices
+from fwlens.llm.tables import gives_memory_back, read_table, sent_in_small_batches, text_slices
 from fwlens.session import stored
 
 #: Text bytes of a block.
-BLOCK_BYTES = 12 << 20
+BLOCK_BYTES = 24 << 20
 FILTER_BITS = 27
 HASH_BITS = 64
 #: A pointer is the partition, the block in it, and the word in the block.
@@ -72,10 +72,22 @@ class Block:
         seeds = np.array([xxhash.xxh64_intdigest(lang.encode(), 1) for lang in self.langs], np.uint64)
         self.seeds = np.repeat(seeds, np.diff(self.ends, prepend=0))
         self.hashes = np.array([xxhash.xxh64_intdigest(w.encode()) for w in self.names], np.uint64)
-        n = len(self.codes)
-        self.powers = np.multiply.accumulate(np.append(np.uint64(1), np.full(n, _BASE, np.uint64)))
-        self.inverses = np.multiply.accumulate(np.append(np.uint64(1), np.full(n - 1, _INVERSE, np.uint64)))
-        self.prefixes, self.second = self._polynomials(self.hashes), self._polynomials(_mixed(self.hashes))
+
+    @cached_property
+    def powers(self) -> np.ndarray:
+        return np.multiply.accumulate(np.append(np.uint64(1), np.full(len(self.codes), _BASE, np.uint64)))
+
+    @cached_property
+    def inverses(self) -> np.ndarray:
+        return np.multiply.accumulate(np.append(np.uint64(1), np.full(len(self.codes) - 1, _INVERSE, np.uint64)))
+
+    @cached_property
+    def prefixes(self) -> np.ndarray:
+        return self._polynomials(self.hashes)
+
+    @cached_property
+    def second(self) -> np.ndarray:
+        return self._polynomials(_mixed(self.hashes))
 
     def _polynomials(self, hashes: np.ndarray) -> np.ndarray:
         return np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashes[self.codes] * self.inverses, dtype=np.uint64)])
@@ -95,20 +107,45 @@ class Block:
             for k in range(size - part + 1):
                 whole = whole & frequent[k:k + len(whole)]
         at = starts[whole]
+        if size == 1:
+            return at, self._word_fingerprints(self.codes[at], at)
         return at, self._sequences(self.prefixes, at, size) >> self.unused
 
     def counts(self, size: int, marked: np.ndarray | None, part: int) -> pa.RecordBatch:
         """Each fingerprint with the number of its occurrences, a pointer to the first, and a second
-        hash of its words; that is -1 if they differ."""
+        hash of its words below the size; that is -1 if they differ."""
+        if size == 1:
+            return self._word_counts()
         at, grams = self.fingerprints(size, marked, part)
-        order = np.argsort(grams, kind="stable")
+        order = np.argsort(grams)
         at, grams = at[order], grams[order]
         first = np.flatnonzero(np.append(True, grams[1:] != grams[:-1])[:len(grams)])
         counts = np.diff(first, append=len(grams))
-        checks = (self._sequences(self.second, at, size) >> np.uint64(32)).view(np.int64)
-        differ = np.add.reduceat(checks != np.repeat(checks[first], counts), first, dtype=np.int64) if len(first) else first
-        spots = (self.block << BLOCK_SHIFT) + at[first]
-        columns = grams[first].view(np.int64), counts, spots, np.where(differ > 0, -1, checks[first])
+        checks = self._sequences(self.second, at, size) >> np.uint64(32)
+        differ = np.logical_or.reduceat(checks != np.repeat(checks[first], counts), first) if len(first) else first
+        spots = np.minimum.reduceat(at, first) if len(first) else first
+        return self._counted(grams[first], counts, spots, checks[first], differ, size)
+
+    def _word_counts(self) -> pa.RecordBatch:
+        """The same for single words, which have numbers already."""
+        found = []
+        for lang, a, b in zip(self.langs, np.append(0, self.ends), self.ends):
+            counts = np.bincount(self.codes[a:b], minlength=len(self.names))
+            counts[self.names.index(_BREAK)] = 0
+            first = np.zeros(len(self.names), np.int64)
+            first[self.codes[a:b][::-1]] = np.arange(b - 1, a - 1, -1)  # the last one written is the first word
+            known = np.flatnonzero(counts)
+            found.append((first[known], counts[known], known))
+        at, counts, known = (np.concatenate(x) for x in zip(*found))
+        grams = self._word_fingerprints(known, at)
+        return self._counted(grams, counts, at, _mixed(self.hashes[known]) >> np.uint64(32), np.zeros(len(at), bool), 1)
+
+    def _word_fingerprints(self, codes: np.ndarray, at: np.ndarray) -> np.ndarray:
+        return _mixed(self.hashes[codes] + self.seeds[at] + np.uint64(1)) >> self.unused
+
+    def _counted(self, grams: np.ndarray, counts: np.ndarray, at: np.ndarray, checks: np.ndarray, differ: np.ndarray, size: int) -> pa.RecordBatch:
+        checks = np.where(differ, -1, checks.astype(np.int64) + (size << 32))
+        columns = grams.view(np.int64), counts.astype(np.int64), (self.block << BLOCK_SHIFT) + at, checks
         return pa.RecordBatch.from_arrays([pa.array(x) for x in columns], schema=GRAMS)
 
     def phrase(self, at: int, size: int) -> tuple[str, str]:
@@ -145,8 +182,17 @@ def _block_row(texts: dict[str, list[pa.Array]], number: int) -> pa.RecordBatch:
         "names": pa.compress(names, codec="zstd", asbytes=True), "names_bytes": len(names)}], schema=BLOCKS)
 
 
+def _blocks(batches: Iterator[pa.RecordBatch], hash_bits: int) -> Iterator[tuple[Block, pa.Scalar | None]]:
+    """Block after block, so that a task holds one at a time, each with its ``spots`` if it has any."""
+    for batch in batches:
+        for i in range(len(batch)):
+            row = {name: batch[name][i].as_py() for name in batch.schema.names if name != "spots"}
+            yield Block(row, hash_bits), batch["spots"][i] if "spots" in batch.schema.names else None
+
+
 def word_blocks(texts: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """The words of ``texts`` (columns lang and text) in blocks."""
+    @gives_memory_back
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size, number = {}, 0, 0
         for batch in batches:
@@ -166,21 +212,19 @@ def word_blocks(texts: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
 
 
 def _frequent(blocks: DataFrame, sizes: list[int], least: int, marked: np.ndarray | None, part: int, hash_bits: int) -> DataFrame:
-    """Fingerprints of the sequences of the given ``sizes`` that occur at least ``least`` times:
-    gram, size, a (how often), spot (the first occurrence) and clash (whether phrases share it)."""
+    """Fingerprints of the sequences of the given ``sizes`` that occur at least ``least`` times: gram, size, a (how often), spot (the first occurrence) and clash (whether phrases share it)."""
     table = None if marked is None else blocks.sparkSession.sparkContext.broadcast(marked)
 
+    @gives_memory_back
     def count(batches):
-        for batch in batches:
-            for row in batch.to_pylist():
-                block = Block(row, hash_bits)
-                for size in sizes:
-                    grams = block.counts(size, table and table.value, part)
-                    yield grams.append_column("size", pa.array(np.full(len(grams), size), pa.int64()))
+        for block, _ in _blocks(batches, hash_bits):
+            for size in sizes:
+                yield block.counts(size, table and table.value, part)
 
-    grams = blocks.drop("n_words").mapInArrow(count, "gram long, n long, spot long, check long, size long")
-    return grams.groupBy("gram", "size").agg(
-        F.sum("n").alias("a"), F.min("spot").alias("spot"), ((F.min("check") != F.max("check")) | (F.min("check") < 0)).alias("clash")).where(F.col("a") >= least)
+    grams = blocks.drop("n_words").mapInArrow(count, "gram long, n long, spot long, check long").groupBy("gram").agg(
+        F.sum("n").alias("a"), F.min("spot").alias("spot"), F.min("check").alias("low"), F.max("check").alias("high"))
+    clash = (F.col("low") < 0) | (F.col("low") != F.col("high"))
+    return grams.where(F.col("a") >= least).select("gram", F.shiftright("high", 32).alias("size"), "a", "spot", clash.alias("clash"))
 
 
 def _read_phrases(blocks: DataFrame, grams: DataFrame, hash_bits: int) -> DataFrame:
@@ -188,12 +232,12 @@ def _read_phrases(blocks: DataFrame, grams: DataFrame, hash_bits: int) -> DataFr
     spots = grams.groupBy(F.shiftright("spot", BLOCK_SHIFT).alias("block")).agg(F.collect_list(
         F.struct(F.col("spot").bitwiseAND((1 << BLOCK_SHIFT) - 1).alias("at"), "size", "a")).alias("spots"))
 
+    @gives_memory_back
     def read(batches):
-        for batch in batches:
-            for row in batch.to_pylist():
-                block = Block(row, hash_bits)
-                found = [(*block.phrase(s["at"], s["size"]), s["size"], s["a"]) for s in row["spots"]]
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*found)], ["lang", "phrase", "size", "a"])
+        for block, spots in _blocks(batches, hash_bits):
+            at, size, a = spots.values.flatten()
+            found = [block.phrase(i, n) for i, n in zip(at.to_numpy(), size.to_numpy())]
+            yield pa.RecordBatch.from_arrays([*(pa.array(c) for c in zip(*found)), size, a], ["lang", "phrase", "size", "a"])
 
     return blocks.drop("n_words").join(spots.hint("merge"), "block").mapInArrow(read, "lang string, phrase string, size long, a long")
 
@@ -202,20 +246,19 @@ def _counted_by_words(blocks: DataFrame, grams: DataFrame, sizes: list[int], lea
     """(lang, phrase, size, a) of all frequent phrases that share one of the fingerprints."""
     table = blocks.sparkSession.sparkContext.broadcast(_marks(grams))
 
+    @gives_memory_back
     def count(batches):
-        for batch in batches:
-            for row in batch.to_pylist():
-                block = Block(row, hash_bits)
-                for size in sizes:
-                    at, own = block.fingerprints(size, None, 0)
-                    chosen = is_marked(table.value, own)
-                    found = [(g, size, *block.phrase(i, size)) for i, g in zip(at[chosen].tolist(), own[chosen].view(np.int64).tolist())]
-                    if found:
-                        yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*found)], ["gram", "size", "lang", "phrase"])
+        for block, _ in _blocks(batches, hash_bits):
+            for size in sizes:
+                at, own = block.fingerprints(size, None, 0)
+                chosen = is_marked(table.value, own)
+                found = [(g, size, *block.phrase(i, size)) for i, g in zip(at[chosen].tolist(), own[chosen].view(np.int64).tolist())]
+                if found:
+                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*found)], ["gram", "size", "lang", "phrase"])
 
     found = blocks.drop("n_words").mapInArrow(count, "gram long, size long, lang string, phrase string")
     counted = found.groupBy("gram", "size", "lang", "phrase").agg(F.count("*").alias("a")).where(F.col("a") >= least)
-    return counted.join(grams, ["gram", "size"], "left_semi").select("lang", "phrase", "size", "a")
+    return counted.join(grams, "gram", "left_semi").select("lang", "phrase", "size", "a")
 
 
 def frequent_phrases(blocks: DataFrame, max_words: int, least: int, hash_bits: int = HASH_BITS) -> DataFrame:

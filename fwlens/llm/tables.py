@@ -3,7 +3,9 @@ and cutting Arrow text columns into pieces of bounded size and into words."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import ctypes
+import functools
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +29,21 @@ def sent_in_small_batches(df: DataFrame, rows: int = 512) -> DataFrame:
     return df
 
 
+def gives_memory_back(task: Callable[[Iterator], Iterator]) -> Callable[[Iterator], Iterator]:
+    """``task``, a function over Arrow batches, returning what it freed to the system when it ends.
+    Spark keeps Python workers for later tasks, and their allocators keep freed memory."""
+    @functools.wraps(task)
+    def wrapped(batches: Iterator) -> Iterator:
+        try:
+            yield from task(batches)
+        finally:
+            pa.default_memory_pool().release_unused()
+            if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):  # only in the GNU library
+                trim(0)
+
+    return wrapped
+
+
 def fold_of(key: str, folds: int) -> Column:
     """The fold 0..folds-1 of a row: CRC-32 of the key written as text.  A null
     key counts as the empty text, which is fold 0."""
