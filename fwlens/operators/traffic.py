@@ -86,8 +86,8 @@ def complete_key(events: DataFrame) -> DataFrame:
     return events.where(cond)
 
 
-def latest_sessions(events: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
-    """The last line of every session (rows with a null key column dropped).
+def latest_sessions(events: DataFrame, carry: tuple[str, ...] = (), by: tuple[str, ...] = ()) -> DataFrame:
+    """The last line of every session (rows with a null key column dropped), within each ``by`` if given.
 
     The last line has the greatest ``log_time`` with null counting as latest,
     then the greatest ``duration_s``, ``bytes_sent``, ``bytes_received`` and
@@ -102,8 +102,9 @@ def latest_sessions(events: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame
         F.col("log_time").isNull().alias("null_time"),
         "log_time", "duration_s", "bytes_sent", "bytes_received", "service", *carry,
     )
-    last = complete_key(events).groupBy(*SESSION_KEY).agg(F.max(order).alias("__last"))
+    last = complete_key(events).groupBy(*by, *SESSION_KEY).agg(F.max(order).alias("__last"))
     return last.select(
+        *by,
         F.col("__last.log_time").alias("log_time"),
         *SESSION_KEY,
         F.col("__last.service").alias("service"),
@@ -118,14 +119,17 @@ def traffic_detail(events: DataFrame) -> DataFrame:
 
 
 def _sum0(c: str) -> F.Column:
-    return F.coalesce(F.sum(c), F.lit(0)).cast("bigint")
+    """The sum of a counter, 0 without values.  Logs are untrusted, so it is added up in a wider
+    type, and a total beyond 64 bits becomes the greatest or least number of them."""
+    total = F.coalesce(F.sum(F.col(c).cast("decimal(19,0)")), F.lit(0))
+    return F.greatest(F.least(total, F.lit((1 << 63) - 1)), F.lit(-(1 << 63))).cast("bigint")
 
 
-def traffic_summary(detail: DataFrame) -> DataFrame:
-    """Per (source, destination, service): bytes each way summed over the
+def traffic_summary(detail: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """Per (source, destination, service), and per ``by`` if given: bytes each way summed over the
     sessions' last lines (0 when all are null), sessions, and the least and
     greatest last-line time."""
-    return detail.groupBy(*FLOW_KEY).agg(
+    return detail.groupBy(*by, *FLOW_KEY).agg(
         _sum0("bytes_sent").alias("total_bytes_sent"),
         _sum0("bytes_received").alias("total_bytes_received"),
         F.count("*").alias("total_sessions"),

@@ -62,8 +62,8 @@ def _is(action: str):
     return F.col("action") == F.lit(action)
 
 
-def vpn_summary(logins: DataFrame) -> DataFrame:
-    """Failures, successes and failure window per remote address.
+def vpn_summary(logins: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """Failures, successes and failure window per remote address, and per ``by`` if given.
 
     One aggregate (one shuffle on the address, with map-side partial counts so
     an attacking address does not pile up in one task).  Lines are counted, so
@@ -71,7 +71,7 @@ def vpn_summary(logins: DataFrame) -> DataFrame:
     failed = _is(FAIL)
     return (
         logins.where(F.col("remote_ip").isNotNull())
-        .groupBy("remote_ip")
+        .groupBy(*by, "remote_ip")
         .agg(
             F.count_if(failed).alias("total_failures"),
             F.count_if(_is(SUCCESS)).alias("total_success"),

@@ -378,6 +378,11 @@ def mixed_encoding_ingest(spark: SparkSession, folder: str) -> DataFrame:
     return uploads.decode_uploads(tables.log_files(spark, folder))
 
 
+def regional_uploads_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines of exports from regional offices, each file in the legacy encoding found from its text."""
+    return uploads.decode_regional_uploads(tables.read_table(spark, folder, "regional_files"))
+
+
 def upload_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Uploads whose bytes repeat an earlier upload."""
     return uploads.upload_duplicates(tables.log_files(spark, folder))
