@@ -1,51 +1,11 @@
-"""Log lines from text files, and file selection over a lines table.
-
-``read_log_file`` and ``read_log_directory`` scan UTF-8 text files with Spark's
-splittable text source, so one large file is read by many tasks.  They return
-the same ``(line_id, source, pos, line)`` shape as the stored line tables.
-
-Within a file, ``pos`` follows the file's line order: Spark reads each split in
-order, and gives splits of one file increasing partition numbers (equal-size
-splits keep their offset order and the shorter last split comes last), which is
-what ``monotonically_increasing_id`` encodes.
-"""
+"""File selection over a lines table: one log file, or the log files of every folder."""
 
 from __future__ import annotations
 
-import posixpath
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def _lines_of(raw: DataFrame) -> DataFrame:
-    with_ids = raw.select(
-        F.col("_metadata.file_path").alias("source"),
-        F.monotonically_increasing_id().alias("pos"),
-        F.col("value").alias("line"),
-    )
-    return with_ids.select(F.col("pos").alias("line_id"), "source", "pos", "line")
-
-
-def read_log_file(spark: SparkSession, path: str) -> DataFrame:
-    """Lines of one named file, whatever its extension.
-
-    Spark silently skips files whose name starts with ``_`` or ``.``, even
-    when named exactly, so such a name is refused instead of giving no rows.
-    """
-    name = posixpath.basename(path.rstrip("/"))
-    if name.startswith(("_", ".")):
-        raise ValueError(f"Spark's file source does not read hidden files such as {name!r}")
-    return _lines_of(spark.read.text(path))
-
-
-def read_log_directory(spark: SparkSession, folder: str, pattern: str = "*.log") -> DataFrame:
-    """Lines of every file directly in ``folder`` whose name matches
-    ``pattern`` (case-sensitive), not descending into sub-folders."""
-    raw = spark.read.option("pathGlobFilter", pattern).option("recursiveFileLookup", "false").text(folder)
-    return _lines_of(raw)
-
-
 def source_folder(source) -> F.Column:
     """Folder of a source path: everything up to its last ``/``."""
     return F.regexp_extract(source, r"^(.*)/[^/]*$", 1)

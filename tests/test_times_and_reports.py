@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from fwlens.functions import event_time, extract_fields
 from fwlens.operators.traffic import byte_decreases, traffic_events
-from fwlens.plans.reports import report_from_files
+from fwlens.plans.reports import report_from_files, traffic_report, vpn_report
 from fwlens.session import checkpoint_root
 from fwlens.sources.uploads import decode_uploads, encoding_census
 
@@ -83,6 +83,41 @@ def test_traffic_report_of_a_folder(spark, tmp_path):
     assert [r[2] for r in written_rows(tmp_path / "out/forward_traffic_summary")] == ["HTTP", "A,B"]
 
 
+def test_a_second_report_replaces_the_first(spark, tmp_path):
+    export = tmp_path / "export"  # a name without an extension
+    out = f"file://{tmp_path}/out"
+    for sent in (10, 20):
+        export.write_text(traffic_line("09:00:00", sent))
+        report_from_files(spark, "traffic", str(export), out)
+    assert [r[3] for r in written_rows(tmp_path / "out/forward_traffic_summary")] == ["20"]
+    kept = sorted((tmp_path / "out/replaced").iterdir())
+    assert [r[3] for r in written_rows(kept[0] / "forward_traffic_summary")] == ["10"] and len(kept) == 1
+    with pytest.raises(Exception, match="boom"):
+        traffic_report(lines_frame(spark, [traffic_line("09:00:00", 30)]).withColumn("line", F.raise_error(F.lit("boom")).cast("string")), out, "UTC")
+    assert [r[3] for r in written_rows(tmp_path / "out/forward_traffic_summary")] == ["20"]
+
+
+def test_vpn_report_files(spark, tmp_path):
+    """Headers, order and quoting; the text in the note is made up."""
+    def login(action, ip, time):
+        return f'date=2024-03-10 time={time} tz="+0530" user="a,b" remip={ip} action={action} tunnelid=007 reason=x"y'
+
+    lines = [login("tunnel-up", "2.2.2.2", "10:00:00"), login("ssl-login-fail", "3.3.3.3", "9:5:0"), login("ssl-login-fail", "1.1.1.1", "09:00:00"),
+             login("ssl-login-fail", "1.1.1.1", "bad"), login("tunnel-down", "1.1.1.1", "11:00:00")]
+    vpn_report(lines_frame(spark, lines), f"file://{tmp_path}/out")
+    first = min((tmp_path / "out/vpn_event_detailed").glob("part-*.csv")).read_text().splitlines()
+    assert first[:2] == ["Login Time (UTC),Tunnel ID,User,Remote IP,Action,Reason", '2024-03-10 10:00:00,7,"a,b",2.2.2.2,tunnel-up,"x""y"']
+    assert [r[3] for r in written_rows(tmp_path / "out/vpn_event_detailed")] == ["2.2.2.2", "3.3.3.3", "1.1.1.1", "1.1.1.1"]
+    summary = written_rows(tmp_path / "out/vpn_event_summary")
+    assert [r[:3] for r in summary] == [["1.1.1.1", "2", "0"], ["3.3.3.3", "1", "0"], ["2.2.2.2", "0", "1"]]
+
+
+def test_huge_counters_do_not_stop_the_report(spark, tmp_path):
+    huge = (1 << 63) - 1
+    lines = [traffic_line("09:00:00", huge).replace("sessionid=7", f"sessionid={i}") for i in range(3)]
+    assert traffic_report(lines_frame(spark, lines), f"file://{tmp_path}/out").first().total_bytes_sent == huge
+
+
 def test_report_of_unknown_kind_is_refused(spark, tmp_path):
     with pytest.raises(ValueError, match="traffic"):
         report_from_files(spark, "dns", str(tmp_path), str(tmp_path / "out"))
