@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
 from fwlens.llm.components import connected_components
-from fwlens.llm.tables import coded_words, gives_memory_back, read_table, sent_in_small_batches, text_slices
+from fwlens.llm.tables import coded_words, gives_memory_back, read_table, release_memory, sent_in_small_batches, text_slices
 from fwlens.session import stored
 
 BUCKETS = 256
@@ -39,7 +39,7 @@ MANTISSA_BITS = 10
 #: Registers of a band.  More of them make fewer unrelated texts candidates.
 BAND = 6
 #: Bytes of shingle hashes that one task compares with each other.
-CELL_BYTES = 32 << 20
+CELL_BYTES = 16 << 20
 #: Standard errors by which a sketch may underrate the similarity of a pair.
 SLACK = 5
 
@@ -167,6 +167,8 @@ def _verified_links(cells: DataFrame, words: int, percent: int) -> DataFrame:
                  for t, n in zip(table["text"].to_pylist(), table["bytes"].to_pylist()))
         sets = [shingle_sets(pa.array([t], pa.string()), words)[0] for t in texts]
         links = list(linked_sets(sets, percent))
+        del sets
+        release_memory()
         return pa.table({"a": pa.array([ids[i] for i, _ in links], pa.int64()),
                          "b": pa.array([ids[j] for _, j in links], pa.int64())})
 

@@ -29,17 +29,22 @@ def sent_in_small_batches(df: DataFrame, rows: int = 512) -> DataFrame:
     return df
 
 
+def release_memory() -> None:
+    """Returns freed memory to the system.  Spark keeps Python workers for later tasks, and their
+    allocators keep what was freed."""
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):  # only in the GNU library
+        trim(0)
+
+
 def gives_memory_back(task: Callable[[Iterator], Iterator]) -> Callable[[Iterator], Iterator]:
-    """``task``, a function over Arrow batches, returning what it freed to the system when it ends.
-    Spark keeps Python workers for later tasks, and their allocators keep freed memory."""
+    """``task``, a function over Arrow batches, releasing memory when it ends."""
     @functools.wraps(task)
     def wrapped(batches: Iterator) -> Iterator:
         try:
             yield from task(batches)
         finally:
-            pa.default_memory_pool().release_unused()
-            if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):  # only in the GNU library
-                trim(0)
+            release_memory()
 
     return wrapped
 
