@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
 from fwlens.llm.components import connected_components
-from fwlens.llm.tables import coded_words, gives_memory_back, read_table, release_memory, sent_in_small_batches, text_slices
+from fwlens.llm.tables import coded_words, gives_memory_back, read_table, release_memory, reuse_memory, sent_in_small_batches, text_slices
 from fwlens.session import stored
 
 BUCKETS = 256
@@ -162,6 +162,7 @@ def _candidate_groups(sets: DataFrame) -> DataFrame:
 def _verified_links(cells: DataFrame, words: int, percent: int) -> DataFrame:
     """Links (a, b) between the sets in each cell (columns cell, set_id, text, bytes)."""
     def verify(table: pa.Table) -> pa.Table:
+        reuse_memory()
         ids = table["set_id"].to_pylist()
         texts = (pa.decompress(t, n, codec="zstd", asbytes=True).decode()
                  for t, n in zip(table["text"].to_pylist(), table["bytes"].to_pylist()))

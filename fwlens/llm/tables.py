@@ -29,18 +29,32 @@ def sent_in_small_batches(df: DataFrame, rows: int = 512) -> DataFrame:
     return df
 
 
+_LIBRARY = ctypes.CDLL(None)
+_IS_GNU = hasattr(_LIBRARY, "malloc_trim") and hasattr(_LIBRARY, "mallopt")
+_TRIM_THRESHOLD, _MMAP_THRESHOLD = -1, -3  # options of mallopt
+
+
+def reuse_memory() -> None:
+    """Has the process keep the memory of large freed arrays.  By default each one is mapped and cleared
+    anew, which takes longer than most work on it."""
+    if _IS_GNU:
+        _LIBRARY.mallopt(_MMAP_THRESHOLD, 32 << 20)
+        _LIBRARY.mallopt(_TRIM_THRESHOLD, 1 << 30)
+
+
 def release_memory() -> None:
     """Returns freed memory to the system.  Spark keeps Python workers for later tasks, and their
     allocators keep what was freed."""
     pa.default_memory_pool().release_unused()
-    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):  # only in the GNU library
-        trim(0)
+    if _IS_GNU:
+        _LIBRARY.malloc_trim(0)
 
 
 def gives_memory_back(task: Callable[[Iterator], Iterator]) -> Callable[[Iterator], Iterator]:
-    """``task``, a function over Arrow batches, releasing memory when it ends."""
+    """``task``, a function over Arrow batches, reusing memory while it runs and releasing it at the end."""
     @functools.wraps(task)
     def wrapped(batches: Iterator) -> Iterator:
+        reuse_memory()
         try:
             yield from task(batches)
         finally:
