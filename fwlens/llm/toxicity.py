@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fwlens.llm.tables import coded_words, fold_of, read_table, text_slices
+from fwlens.session import stored
 
 #: Letters that a character is used for.
 STANDS_FOR = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "9": "g", "@": "a", "$": "s",
@@ -242,7 +243,8 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text
     logistic weights are fitted to at most ``fit_rows`` labelled documents."""
     speller = learn_speller(docs, text)
     marks = labels.where(F.col(label).isNotNull()).groupBy(F.col(key).alias("key")).agg((F.max(label) > 0).alias("toxic"))
-    labelled = docs.select(F.col(key).alias("key"), F.coalesce(text, F.lit("")).alias("text")).join(marks, "key")
+    # both passes read the stored texts; the same join at every size keeps the cost in proportion
+    labelled = stored(docs.select(F.col(key).alias("key"), F.coalesce(text, F.lit("")).alias("text")).join(marks.hint("merge"), "key"), "labelled-texts")
     lexicon = _learn_lexicon(labelled, speller)
 
     @F.arrow_udf("array<int>")
