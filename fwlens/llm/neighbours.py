@@ -1,6 +1,6 @@
 """Nearest neighbours by cosine over a graph built with NN-descent.
 
-Equal vectors are one node, so copies cost nothing.  Every node begins with its
+Vectors that point the same way are one node, so copies cost nothing.  Every node begins with its
 nearest neighbours in a few random blocks of nodes.  Then each round brings together,
 at every node, the nodes that it is linked with in either direction, compares them
 with each other, and lets each keep the nearest it has met: neighbours of neighbours
@@ -10,8 +10,9 @@ A query that is a node starts there and walks the graph greedily: each step look
 the links of the best nodes not looked at before.  All queries walk at once, with a
 few Spark joins for each step.
 
-Building and walking use vectors rounded to one byte for each component.  The nodes
-found are then ranked with the original vectors in double precision.
+Building and walking use directions: vectors of length 1, stored in single precision
+and compared in double precision.  Near copies of one vector are so told apart as well
+as vectors far from each other.  The nodes found are then ranked with the original vectors.
 """
 
 from __future__ import annotations
@@ -35,19 +36,23 @@ STEPS, WIDTH, RANKED = 4, 80, 40
 
 
 def _matrix(codes: pa.Array) -> np.ndarray:
-    """Vectors of one-byte components as rows of length 1."""
-    rows = np.frombuffer(b"".join(codes.to_pylist()), np.int8).reshape(len(codes), -1).astype(np.float32)
-    return rows / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-9)
+    """Directions as rows of length 1."""
+    rows = np.frombuffer(b"".join(codes.to_pylist()), "<f4").reshape(len(codes), -1).astype(np.float64)
+    return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
-def _rounded(vector: Column) -> Column:
+def _direction(vector: Column) -> Column:
+    """The vector at length 1, in single precision.  Two vectors with the same direction have a
+    cosine less than 1e-13 below 1."""
     @F.arrow_udf("binary")
-    def round_(vectors: pa.Array) -> pa.Array:
+    def direction(vectors: pa.Array) -> pa.Array:
         rows = np.array(vectors.to_pylist(), np.float64).reshape(len(vectors), -1)
-        rows = np.rint(rows / np.abs(rows).max(axis=1, keepdims=True) * 127).astype(np.int8) if len(rows) else rows
-        return pa.array([r.tobytes() for r in rows], pa.binary())
+        if len(rows):
+            rows = rows / np.abs(rows).max(axis=1, keepdims=True)  # so that no square is too large or small
+            rows = rows / np.linalg.norm(rows, axis=1, keepdims=True)
+        return pa.array([r.tobytes() for r in rows.astype("<f4") + np.float32(0)], pa.binary())  # -0 becomes 0
 
-    return round_(vector)
+    return direction(vector)
 
 
 def usable_vectors(rows: DataFrame, key: str, vector: str) -> DataFrame:
@@ -61,6 +66,7 @@ def usable_vectors(rows: DataFrame, key: str, vector: str) -> DataFrame:
     return good.where(F.size("vector") == (most.n if most else 0))
 
 
+# A likeness is the cosine less 1: single precision keeps the differences between near copies.
 LISTS = "node long, near array<long>, likeness array<float>"
 LIST_SCHEMA = pa.schema([("node", pa.int64()), ("near", pa.list_(pa.int64())), ("likeness", pa.list_(pa.float32()))])
 
@@ -71,8 +77,8 @@ def _block_neighbours(links: int):
         x, nodes = _matrix(table["code"].combine_chunks()), table["node"].to_numpy()
         near, likeness = [], []
         for a in range(0, len(x), 512):
-            part = x[a:a + 512] @ x.T
-            part[np.arange(len(part)), np.arange(a, a + len(part))] = -2
+            part = x[a:a + 512] @ x.T - 1
+            part[np.arange(len(part)), np.arange(a, a + len(part))] = -3
             best = np.argsort(-part, axis=1)[:, :min(links, len(x) - 1)]
             near += nodes[best].tolist()
             likeness += np.take_along_axis(part, best, 1).tolist()
@@ -107,8 +113,8 @@ def _meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             guests = guests.values
             ids, farthest = guests.field("id").to_numpy(), guests.field("farthest").to_numpy(zero_copy_only=False)
             x = _matrix(guests.field("code"))
-            like = x @ x.T
-            like[ids[:, None] == ids] = -2
+            like = x @ x.T - 1
+            like[ids[:, None] == ids] = -3
             k = min(TAKEN, len(ids))
             best = np.argpartition(-like, k - 1, axis=1)[:, :k]
             values = np.take_along_axis(like, best, 1)
@@ -137,7 +143,7 @@ def build_graph(codes: DataFrame, links: int = LINKS, rounds: int = ROUNDS) -> D
     dealt = starts.withColumn("block", F.pmod(F.xxhash64("start", "node"), F.lit(blocks)))
     graph = stored(_merged(dealt.groupBy("start", "block").applyInArrow(_block_neighbours(links), LISTS), links), "graph")
     for _ in range(rounds if blocks > 1 else 0):
-        farthest = F.when(F.size("links") >= links, F.element_at("links", -1)["likeness"]).otherwise(F.lit(-1.0)).cast("float")
+        farthest = F.when(F.size("links") >= links, F.element_at("links", -1)["likeness"]).otherwise(F.lit(-2.5)).cast("float")
         guests = graph.select("node", farthest.alias("farthest")).join(codes, "node").select(
             F.col("node").alias("other"), F.struct(F.col("node").alias("id"), "code", "farthest").alias("guest"))
         met = (_both_ways(graph, links).join(guests, "other").groupBy("node").agg(F.collect_list("guest").alias("guests"))
@@ -155,7 +161,7 @@ def walk(queries: DataFrame, codes: DataFrame, graph: DataFrame, links: int = LI
 
     @F.arrow_udf("float")
     def likeness(a: pa.Array, b: pa.Array) -> pa.Array:
-        return pa.array(np.einsum("ij,ij->i", _matrix(a), _matrix(b)) if len(a) else [], pa.float32())
+        return pa.array(np.einsum("ij,ij->i", _matrix(a), _matrix(b)) - 1 if len(a) else [], pa.float32())
 
     seen = queries.select("query", "node", F.lit(2.0).cast("float").alias("likeness"), F.lit(0).alias("step"))
     looked = None
@@ -178,11 +184,10 @@ def nearest_neighbours(rows: DataFrame, is_query: Column, k: int = 5, key: str =
     Returns query_id, rank (from 1), ``key`` and score, the exact cosine; equally near
     rows are ordered by key.  Rows with a null key, and vectors that are null, zero or
     not finite, take no part.  Rows that repeat both key and vector count once."""
-    usable = stored(usable_vectors(rows, key, vector).distinct(), "vectors")
+    usable = stored(usable_vectors(rows, key, vector).distinct().withColumn("code", _direction(F.col("vector"))), "vectors")
     # the copies of a vector are one node; a query needs at most k of them besides itself
-    copies = usable.join(usable.groupBy("vector").agg(F.min("id").alias("node")), "vector")
-    copies = stored(copies.select("id", "node", "vector"), "vector-copies")
-    codes = stored(copies.where("id = node").select("node", _rounded(F.col("vector")).alias("code")), "vector-codes")
+    codes = stored(usable.groupBy("code").agg(F.min("id").alias("node")).select("node", "code"), "vector-codes")
+    copies = stored(usable.join(codes, "code").select("id", "node", "vector"), "vector-copies")
     wanted = rows.where(is_query).select(F.col(key).alias("query")).distinct().join(
         copies.select(F.col("id").alias("query"), "node"), "query")
     found = walk(wanted, codes, build_graph(codes))

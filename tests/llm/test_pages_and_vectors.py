@@ -53,7 +53,7 @@ def test_main_text_of_odd_pages():
 
 def exact_neighbours(vectors, query, k):
     x = {i: np.array(v) / np.linalg.norm(v) for i, v in vectors.items()}
-    return sorted((i for i in x if i != query), key=lambda i: (-round(float(x[i] @ x[query]), 12), i))[:k]
+    return sorted((i for i in x if i != query), key=lambda i: (-round(float(x[i] @ x[query]), 14), i))[:k]
 
 
 def test_nearest_vectors_with_copies_and_unusable_rows(spark):
@@ -77,3 +77,20 @@ def test_graph_search_finds_most_neighbours(spark, monkeypatch):
     for r in neighbours.nearest_neighbours(rows, F.col("vec_id") % 100 == 0).collect():
         found.setdefault(r.query_id, set()).add(r.vec_id)
     assert sum(len(found[q] & set(exact_neighbours(vectors, q, 5))) for q in found) >= 0.9 * 5 * 30
+
+
+def test_near_copies_find_each_other(spark, monkeypatch):
+    """A third of the rows differ from one vector by a thousandth or a hundred-thousandth, or in length only."""
+    monkeypatch.setattr(neighbours, "BLOCK_NODES", 400)
+    rng = np.random.default_rng(8)
+    base = rng.normal(size=16)
+    vectors = {i: rng.normal(size=16).tolist() for i in range(1600)}
+    vectors |= {i: (base + rng.normal(size=16) * (1e-3 if i % 3 else 1e-5)).tolist() for i in range(1600, 2400)}
+    scaled = {i: (np.array(vectors[0]) * 2.0 ** (i % 7)).tolist() for i in range(2400, 2500)}
+    rows = spark.createDataFrame([*vectors.items(), *scaled.items()], "vec_id long, embedding array<double>")
+    found = {}
+    for r in neighbours.nearest_neighbours(rows, F.col("vec_id") % 50 == 0).orderBy("query_id", "rank").collect():
+        found.setdefault(r.query_id, []).append(r.vec_id)
+    near = [q for q in found if 1600 <= q < 2400]
+    assert len(near) == 16 and sum(len(set(found[q]) & set(exact_neighbours(vectors, q, 5))) for q in near) >= 0.9 * 5 * 16
+    assert found[0] == [2400, 2401, 2402, 2403, 2404] and found[2450] == [0, 2400, 2401, 2402, 2403]
