@@ -17,14 +17,15 @@ about one in seven million shares its hash with another.
 
 Smoothing: a context seen *c* times adds to the counts after it
 ``breadth * c ** growth`` further words, drawn from the next shorter context.
-Single words share their mass with one class of unknown words (Witten-Bell).  All
-probabilities after a context add up to 1.
+Single words share their mass with the unknown words as a class (Witten-Bell), and
+an unknown word gets that mass times the probability of its spelling, letter by letter.
+The probabilities of the known words and of that class add up to 1 after every context.
 """
 
 from __future__ import annotations
 
 from array import array
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -51,10 +52,55 @@ COUNTS_DDL = "block long, range long, grams binary, counts binary, tokens long,
 
 @dataclass(frozen=True)
 class Smoothing:
-    """``base_add`` is added to each count of the plain single-word score."""
+    """``base_add`` is added to each count of the plain single-word score, ``letter_add`` to
+    each count of a letter pair."""
     breadth: float = 5.0
     growth: float = 0.8
     base_add: float = 0.1
+    letter_add: float = 0.1
+
+
+# How words are spelled: UTF-8 bytes with A-Z as a-z and every white space as one kind, the edge of a word.
+EDGE = 32
+FOLDED = bytes(EDGE if b in b"\t\n\v\f\r " else b + 32 if 65 <= b <= 90 else b for b in range(256))
+LETTERS = np.array([FOLDED[b] == b for b in range(256)])
+
+
+def _letter_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How often one letter follows another in the training texts, and under the pair -1 the bytes of all texts."""
+    counts, size = np.zeros(1 << 16, np.int64), 0
+    for batch in batches:
+        texts, held_out = (c.to_pylist() for c in batch.columns)
+        size += sum(len((t or "").encode()) for t, h in zip(texts, held_out) if h)
+        data = " ".join(["", *(t for t, h in zip(texts, held_out) if t and not h), ""]).encode().translate(FOLDED)
+        size += len(data)
+        for a in range(0, len(data) - 1, 1 << 20):
+            letters = np.frombuffer(data[a:a + (1 << 20) + 1], np.uint8).astype(np.uint16)
+            counts += np.bincount(letters[:-1] << 8 | letters[1:], minlength=1 << 16)
+    pairs = np.flatnonzero(counts)
+    yield pa.RecordBatch.from_arrays([pa.array(np.append(pairs, -1), pa.int64()), pa.array(np.append(counts[pairs], size), pa.int64())],
+                                     names=["pair", "n"])
+
+
+class Spelling:
+    """The log10-probability of each letter after another, from counts of all letter pairs."""
+
+    def __init__(self, pairs: dict[int, int], add: float):
+        counts = np.zeros(1 << 16)
+        counts[list(pairs)] = list(pairs.values())
+        counts = np.where(LETTERS, counts.reshape(256, 256) + add, 0)
+        counts[EDGE, EDGE] = 0  # no word is empty
+        with np.errstate(divide="ignore"):
+            self.weight = np.log10(counts / counts.sum(axis=1, keepdims=True)).astype(np.float32)
+
+    def of(self, words: list[str]) -> np.ndarray:
+        """The log10-probability of each word's spelling, its end included."""
+        if not words:
+            return np.zeros(0)
+        data = [w.encode() for w in words]
+        letters = np.frombuffer(b" " + b" ".join(data) + b" ", np.uint8)
+        starts = np.cumsum([0] + [len(w) + 1 for w in data[:-1]])
+        return np.add.reduceat(self.weight[letters[:-1], letters[1:]].astype(np.float64), starts)
 
 
 class Block:
@@ -63,6 +109,7 @@ class Block:
 
     def __init__(self, texts: pa.Array, order: int):
         lengths, codes, names = coded_words(texts)
+        self.names = names
         self.end = len(names)
         self.start = self.end + 1
         self.cuts = np.concatenate([[0], np.cumsum(lengths + 2)])
@@ -160,7 +207,8 @@ def _answer(table: pa.Table) -> pa.Table:
 class Automaton:
     """The n-grams of a block as states, arcs and failure arcs."""
 
-    def __init__(self, block: Block, counts: np.ndarray, tokens: int, kinds: int, smoothing: Smoothing):
+    def __init__(self, block: Block, counts: np.ndarray, tokens: int, kinds: int, smoothing: Smoothing,
+                 spelling: Spelling):
         size, example, place = block.size, block.example, block.place
         order = len(place)
         known = counts > 0
@@ -180,7 +228,10 @@ class Automaton:
         arcs = np.flatnonzero((known | (size == 1)) & (block.words[example] != block.start))
         self.arcs = dict(zip((source[arcs] * self.width + block.words[example[arcs]]).tolist(), arcs.tolist()))
         # arrays of the standard library: quick to read one by one, and much smaller than lists
-        self.weight = array("d", np.log10(chance).tobytes())
+        weight = np.log10(chance)
+        unknown = np.flatnonzero(~known & (size == 1) & (block.words[example] < block.end))
+        weight[unknown] += spelling.of([block.names[w] for w in block.words[example[unknown]]])
+        self.weight = array("d", weight.tobytes())
         self.target = array("q", target.tobytes())
         self.failure = array("q", np.append(0, np.where(shorter >= 0, state[shorter], 0)).tobytes())
         self.set_aside = array("d", np.append(0.0, np.log10(reserve / (counts + reserve))).tobytes())
@@ -201,7 +252,7 @@ class Automaton:
         return total
 
 
-def _score(order: int, smoothing: Smoothing, schema: pa.Schema) -> Callable[[pa.Table, pa.Table], pa.Table]:
+def _score(order: int, smoothing: Smoothing, spelling: Spelling, schema: pa.Schema) -> Callable[[pa.Table, pa.Table], pa.Table]:
     def score(docs: pa.Table, answers: pa.Table) -> pa.Table:
         if not len(docs):
             return schema.empty_table()
@@ -209,7 +260,7 @@ def _score(order: int, smoothing: Smoothing, schema: pa.Schema) -> Callable[[pa.
         by_range = np.argsort(answers["range"].to_numpy())
         counts = np.concatenate([_unpack(answers["counts"][i].as_py()) for i in by_range]).astype(np.int64)
         tokens, kinds = (int(np.sum(answers[c].to_numpy())) for c in ("tokens", "kinds"))
-        automaton = Automaton(block, counts, tokens, kinds, smoothing)
+        automaton = Automaton(block, counts, tokens, kinds, smoothing, spelling)
         seen = counts[block.place[0]]
         base = np.log10((seen + smoothing.base_add) / (tokens + smoothing.base_add * (kinds + 1)))
         base[block.cuts[:-1]] = seen[block.cuts[:-1]] = 0  # the starts are no tokens
@@ -233,12 +284,15 @@ def score_texts(docs: DataFrame, key: str = "doc_id", text: str = "text", held_o
     ``base_score`` (plain single-word score) and ``score`` (both log10).  Words are
     split at ASCII white space after lower-casing A-Z; a null text is an empty one,
     which is its end alone.  Repeated rows count each time.  Without training rows
-    every word is unknown, and the scores are 0.
+    every word is unknown and every spelling equally likely.
     """
-    size = docs.agg(F.sum(F.octet_length(F.col(text)))).first()[0] or 0
-    blocks = int(size // BLOCK_BYTES) + 1
+    docs = sent_in_small_batches(docs)
+    pairs = docs.select(F.col(text), F.col(held_out)).mapInArrow(_letter_pairs, "pair long, n long").groupBy("pair").agg(F.sum("n"))
+    pairs = dict(map(tuple, pairs.collect()))  # at most 256 x 256, and the size
+    blocks = pairs.pop(-1, 0) // BLOCK_BYTES + 1
+    spelling = Spelling(pairs, smoothing.letter_add)
     ranges = blocks // BLOCKS_PER_RANGE + 1
-    dealt = sent_in_small_batches(docs).select(
+    dealt = docs.select(
         F.col(key).alias("key"), _packed_text(F.col(text)).alias("text"), F.col(held_out).alias("held_out"),
         F.coalesce(F.octet_length(F.col(text)), F.lit(0)).alias("bytes"),
         F.pmod(F.xxhash64(F.col(key), F.col(text)), F.lit(blocks)).alias("block"))
@@ -250,7 +304,7 @@ def score_texts(docs: DataFrame, key: str = "doc_id", text: str = "text", held_o
     schema = pa.schema([("key", to_arrow_type(key_type)), ("held_out", pa.bool_()), *numbers])
     ddl = (f"key {key_type.simpleString()}, held_out boolean, n_tokens long, n_known long, train_tokens long, "
            "base_score double, score double")
-    scored = dealt.groupBy("block").cogroup(counted.groupBy("block")).applyInArrow(_score(order, smoothing, schema), ddl)
+    scored = dealt.groupBy("block").cogroup(counted.groupBy("block")).applyInArrow(_score(order, smoothing, spelling, schema), ddl)
     return scored.withColumnRenamed("key", key)
 
 

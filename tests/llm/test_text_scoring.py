@@ -3,41 +3,62 @@
 from __future__ import annotations
 
 import math
+import random
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from fwlens.llm.language_id import keep_known_languages, language_column, learn_prototypes
-from fwlens.llm.language_model import Smoothing, score_texts
+from fwlens.llm.language_model import LETTERS, Smoothing, Spelling, score_texts
 from fwlens.llm.toxicity import learn_toxicity
 
 TEXTS = [(1, "The cat sat.", False), (2, "the cat ran far", False), (3, None, False), (4, "a DOG\t sat x \n", True),
          (5, "", True), (1, "The cat sat.", False), (None, "the cat " * 300, True)]
 
 
-def expected_score(text, train, smoothing, order):
+def words_of(text):
+    return [w.decode() for w in (text or "").encode().lower().split()] + ["</s>"]
+
+
+class PlainModel:
     """The same smoothing, written down directly."""
-    words = lambda t: [w.decode() for w in (t or "").encode().lower().split()] + ["</s>"]
-    grams = Counter()
-    for t in train:
-        w = ["<s>", *words(t)]
-        grams.update(tuple(w[i:i + n]) for n in range(1, order + 1) for i in range(len(w) - n + 1))
-    singles = {g[0]: c for g, c in grams.items() if len(g) == 1 and g != ("<s>",)}
-    n, kinds, total, base = sum(singles.values()), len(singles), 0.0, 0.0
-
-    def chance(context, word):
+
+    def __init__(self, train, smoothing, order):
+        self.smoothing, self.order, self.grams, self.letters = smoothing, order, Counter(), Counter()
+        for text in train:
+            w = ["<s>", *words_of(text)]
+            self.grams.update(tuple(w[i:i + n]) for n in range(1, order + 1) for i in range(len(w) - n + 1))
+            for word in w[1:-1]:
+                spelled = [32, *word.encode(), 32]
+                self.letters.update(zip(spelled, spelled[1:]))
+        self.singles = {g[0]: c for g, c in self.grams.items() if len(g) == 1 and g != ("<s>",)}
+        self.n, self.kinds = sum(self.singles.values()), len(self.singles)
+
+    def spelling(self, word):
+        """The chance of a word's letters: bytes other than A-Z and white space, and the edge of the word."""
+        letters = [b for b in range(256) if b == 32 or not (65 <= b <= 90 or 9 <= b <= 13)]
+        count = lambda a, b: 0 if a == b == 32 else self.letters[a, b] + self.smoothing.letter_add
+        spelled = [32, *word.encode(), 32]
+        return math.prod(count(a, b) / sum(count(a, c) for c in letters) for a, b in zip(spelled, spelled[1:]))
+
+    def chance(self, context, word, spelled=True):
         if not context:
-            return (singles.get(word) or kinds + 1) / (n + kinds + 1)
-        seen, shorter = grams[context], chance(context[1:], word)
-        extra = smoothing.breadth * seen ** smoothing.growth
-        return (grams[*context, word] + extra * shorter) / (seen + extra) if seen else shorter
+            known = self.singles.get(word)
+            letters = self.spelling(word) if spelled and not known and word != "</s>" else 1
+            return (known or self.kinds + 1) / (self.n + self.kinds + 1) * letters
+        seen, shorter = self.grams[context], self.chance(context[1:], word, spelled)
+        extra = self.smoothing.breadth * seen ** self.smoothing.growth
+        return (self.grams[*context, word] + extra * shorter) / (seen + extra) if seen else shorter
 
-    w = ["<s>", *words(text)]
-    for i in range(1, len(w)):
-        total += math.log10(chance(tuple(w[max(0, i - order + 1):i]), w[i]))
-        base += math.log10((singles.get(w[i], 0) + 0.1) / (n + 0.1 * (kinds + 1)))
-    return total, base
+    def score(self, text):
+        w = ["<s>", *words_of(text)]
+        return sum(math.log10(self.chance(tuple(w[max(0, i - self.order + 1):i]), w[i])) for i in range(1, len(w)))
+
+    def base(self, text):
+        add = self.smoothing.base_add
+        return sum(math.log10((self.singles.get(w, 0) + add) / (self.n + add * (self.kinds + 1))) for w in words_of(text))
 
 
 @pytest.mark.parametrize("order, options", [(3, {}), (2, {"order": 2})])
@@ -45,24 +66,30 @@ def test_scores_equal_the_smoothing_formula(spark, order, options):
     docs = spark.createDataFrame(TEXTS, "doc_id long, text string, held_out boolean").withColumn("score", F.lit("clash"))
     rows = score_texts(docs, **options).collect()
     assert len(rows) == len(TEXTS)
-    train = [t for _, t, held in TEXTS if not held]
+    model = PlainModel([t for _, t, held in TEXTS if not held], Smoothing(), order)
     texts = {k: t for k, t, _ in TEXTS}
     for r in rows:
-        score, base = expected_score(texts[r.doc_id], train, Smoothing(), order)
-        assert r.score == pytest.approx(score) and r.base_score == pytest.approx(base)
-        assert r.n_tokens == len((texts[r.doc_id] or "").encode().split()) + 1
+        assert r.score == pytest.approx(model.score(texts[r.doc_id]), rel=1e-6) and r.base_score == pytest.approx(model.base(texts[r.doc_id]))
+        assert r.n_tokens == len(words_of(texts[r.doc_id]))
     assert score_texts(docs.limit(0), **options).count() == 0
 
 
-def test_longer_ngrams_give_a_probability(spark):
-    """All continuations of a text, unknown words as one, share a probability of 1."""
-    words = ["a", "b", "c"]
-    train = [(i, t, False) for i, t in enumerate(["a b c", "a b a", "c c b"])]
-    ends = [("a b " + w, w) for w in [*words, "unknown"]] + [("a b", "")]
-    docs = spark.createDataFrame(train + [(100 + i, t, True) for i, (t, _) in enumerate(ends)], "doc_id long, text string, held_out boolean")
-    longer = spark.createDataFrame(train + [(200 + i, f"a b {w} ", True) for i, w in enumerate(words)], docs.schema)
-    scores = {r.doc_id: r.score for r in score_texts(docs.union(longer.where("held_out")), order=3).collect()}
-    assert all(s < 0 for s in scores.values()) and scores[101] == scores[201]
+def test_probabilities_add_up_to_one():
+    model = PlainModel(["a b c", "a b a", "c c b", None], Smoothing(), 3)
+    for context in [(), ("a",), ("a", "b"), ("<s>",), ("<s>", "c"), ("b", "unseen")]:
+        assert sum(model.chance(context, w, spelled=False) for w in ["a", "b", "c", "</s>", "any unknown word"]) == pytest.approx(1)
+    edge, letters = np.uint8(32), np.flatnonzero(LETTERS)
+    weights = 10.0 ** Spelling(dict.fromkeys(range(1000), 3), 0.1).weight.astype(float)
+    assert weights[letters].sum(axis=1) == pytest.approx(1) and weights[edge, edge] == 0
+
+
+def test_gibberish_scores_below_unseen_sentences(spark):
+    rng = random.Random(5)
+    nouns = ["market", "garden", "river", "teacher", "window", "morning", "letter", "street"]
+    train = [(i, f"the {rng.choice(nouns)} is near the {rng.choice(nouns)}", False) for i in range(200)]
+    asked = [(1000, "the river is near the gardener", True), (1001, "xqzv jwkq pfvx qqzj vkxw zzqj", True)]
+    scores = {r.doc_id: r.score for r in score_texts(spark.createDataFrame(train + asked, "doc_id long, text string, held_out boolean")).collect()}
+    assert scores[1000] > scores[1001] + 20
 
 
 LANGUAGES = [(1, "the house and the garden are there with them", "en"), (2, "this is the thing that they have", "en"),
