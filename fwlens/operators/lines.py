@@ -61,10 +61,19 @@ def prior_max(df: DataFrame, groups: list[str], order: str, value: str, out: str
     ordered buckets of ``order``; each bucket's maximum is taken, a running
     maximum over the (few) bucket rows gives what precedes every bucket, and the
     rest comes from a window inside each bucket.
+
+    ``df`` is computed and shuffled once: the bucket maxima and the window read the
+    same shuffle.  For that both must ask for the same rows and columns: null keys,
+    which the join would drop, go first, and the greatest row is taken instead of the
+    greatest value.
     """
     bucket = F.floor(F.col(order) / F.lit(bucket_rows)).cast("bigint")
     b = df.withColumn("__bucket", bucket)
-    per_bucket = b.groupBy(*groups, "__bucket").agg(F.max(value).alias("__bucket_max"))
+    for key in (*groups, "__bucket"):
+        b = b.where(F.col(key).isNotNull())
+    b = b.repartition(*groups, "__bucket")
+    row = F.struct(value, *[c for c in df.columns if c != value])
+    per_bucket = b.groupBy(*groups, "__bucket").agg(F.max(row)[value].alias("__bucket_max"))
     before = per_bucket.withColumn(
         "__before",
         F.max("__bucket_max").over(

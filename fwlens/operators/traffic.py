@@ -151,12 +151,14 @@ def byte_decreases(events: DataFrame) -> DataFrame:
     buckets: each bucket's last non-null counter is taken with ``max_by``, a
     window over the bucket rows of a session (at most one per minute of the
     logged span) carries the last value of the buckets before, and a window
-    inside each bucket gives the rest.
+    inside each bucket gives the rest.  Both read one shuffle of the events, so
+    lines are parsed once.
     """
     counters = ("bytes_sent", "bytes_received")
     order_cols = ("log_time", "duration_s", *counters)
     timed = complete_key(events).where(F.col("log_time").isNotNull())
-    b = timed.withColumn("__b", floor_time("log_time", 60))
+    b = timed.select(*SESSION_KEY, *order_cols, floor_time("log_time", 60).alias("__b")).where("__b is not null")
+    b = b.repartition(*SESSION_KEY, "__b")
     order = F.struct(*order_cols)
     per_bucket = b.groupBy(*SESSION_KEY, "__b").agg(
         *[F.max_by(F.col(c), F.when(F.col(c).isNotNull(), order)).alias(f"__last_{c}") for c in counters]

@@ -1,22 +1,20 @@
 """Tables kept current by merging batches of new input, each batch once.
 
-A stored table is a folder with two parts:
+The VPN summary and the session table hold one row per key
+(:mod:`fwlens.plans.keyed_tables`): a batch rewrites the buckets of the keys it touches, and
+reading is a plain scan.  Counts add up, bounds widen and the last line of a session is
+chosen by the same order as in a report, so batches may arrive in any split, and late lines
+land where they belong.
 
-* ``parts/batch_id=<n>``: what batch ``n`` contributes (a partial summary, the
-  last line of each session it touched, or the lines it ingested), written
-  with ``overwrite`` to that one folder;
+The table of ingested lines only grows.  It is a folder with two parts:
+
+* ``parts/batch_id=<n>``: the lines of batch ``n``, written with ``overwrite`` to that one folder;
 * ``applied``: one row per batch id whose part is complete.
 
 :func:`merge_batch` writes the part first and records the batch after, and
 skips a batch already recorded.  A run that stops between the two steps
 leaves a part without a record; running the batch again overwrites that part
-with the same rows and records it, so no batch is lost or counted twice.  The
-cost of a merge is the size of the batch, not of the table.
-
-Reading merges the parts with an aggregate that is order-free (sums, minima,
-maxima, the last line of a session), so batches may arrive in any split and
-late lines land where they belong.
-
+with the same rows and records it, so no batch is lost or counted twice.
 Uploads are recorded by file as well (``files``), see :func:`merge_uploads`.
 """
 
@@ -24,12 +22,12 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fwlens.operators import traffic as tr
 from fwlens.operators import vpn
+from fwlens.plans.keyed_tables import BUCKETS, current_rows, merge_rows, read_if_there
 from fwlens.sources import uploads
 
 
@@ -47,10 +45,7 @@ def _files_path(table: str) -> str:
 
 def applied_batches(spark: SparkSession, table: str) -> DataFrame:
     """The ids of the batches merged into ``table`` (none for a new table)."""
-    try:
-        return spark.read.parquet(_applied_path(table))
-    except AnalysisException:
-        return spark.createDataFrame([], "batch_id bigint")
+    return read_if_there(spark, _applied_path(table), "batch_id bigint")
 
 
 def is_applied(spark: SparkSession, table: str, batch_id: int) -> bool:
@@ -77,14 +72,15 @@ def parts(spark: SparkSession, table: str) -> DataFrame:
 
 # ------------------------------------------------------------ VPN summary ----
 
-def merge_vpn_lines(spark: SparkSession, table: str, batch_id: int, lines: DataFrame) -> bool:
+def merge_vpn_lines(spark: SparkSession, table: str, batch_id: int, lines: DataFrame, buckets: int = BUCKETS) -> bool:
     """Merges a batch of raw VPN lines into the per-address summary table."""
-    return merge_batch(spark, table, batch_id, vpn.vpn_summary(vpn.vpn_logins(vpn.vpn_events(lines))))
+    new = vpn.vpn_summary(vpn.vpn_logins(vpn.vpn_events(lines)))
+    return merge_rows(spark, table, batch_id, new, ["remote_ip"], _added_up, buckets)
 
 
-def vpn_summary_table(spark: SparkSession, table: str) -> DataFrame:
-    """The summary over every merged batch: counts add up, failure bounds widen."""
-    return parts(spark, table).groupBy("remote_ip").agg(
+def _added_up(summaries: DataFrame) -> DataFrame:
+    """One summary row per address: counts add up, failure bounds widen."""
+    return summaries.groupBy("remote_ip").agg(
         F.sum("total_failures").cast("bigint").alias("total_failures"),
         F.sum("total_success").cast("bigint").alias("total_success"),
         F.min("earliest_fail").alias("earliest_fail"),
@@ -92,28 +88,29 @@ def vpn_summary_table(spark: SparkSession, table: str) -> DataFrame:
     )
 
 
+def vpn_summary_table(spark: SparkSession, table: str) -> DataFrame:
+    """The summary over every merged batch."""
+    return current_rows(spark, table)
+
+
 # ------------------------------------------------------------ sessions ----
 
-def merge_traffic_lines(spark: SparkSession, table: str, batch_id: int, lines: DataFrame) -> bool:
-    """Merges a batch of raw traffic lines into the session table: the batch
-    contributes the last line of each session it holds."""
-    return merge_batch(spark, table, batch_id, tr.traffic_detail(tr.traffic_events(lines)))
+def merge_traffic_lines(spark: SparkSession, table: str, batch_id: int, lines: DataFrame, buckets: int = BUCKETS) -> bool:
+    """Merges a batch of raw traffic lines into the session table, which keeps the last line of each session."""
+    new = tr.traffic_detail(tr.traffic_events(lines))
+    return merge_rows(spark, table, batch_id, new, list(tr.SESSION_KEY), tr.traffic_detail, buckets)
 
 
 def session_table(spark: SparkSession, table: str) -> DataFrame:
-    """Each session's last line over every merged batch: the last-line order
-    applied once more to the batches' winners."""
-    return tr.traffic_detail(parts(spark, table))
+    """Each session's last line over every merged batch."""
+    return current_rows(spark, table)
 
 
 # ------------------------------------------------------------ uploads ----
 
 def ingested_files(spark: SparkSession, table: str) -> DataFrame:
     """The ``file_id`` of every upload whose lines are in ``table``."""
-    try:
-        files = spark.read.option("basePath", _files_path(table)).parquet(f"{_files_path(table)}/batch_id=*")
-    except AnalysisException:
-        return spark.createDataFrame([], "file_id bigint")
+    files = read_if_there(spark, f"{_files_path(table)}/batch_id=*", "file_id bigint, batch_id bigint", base=_files_path(table))
     return files.join(applied_batches(spark, table), "batch_id", "left_semi").select("file_id")
 
 

@@ -6,10 +6,12 @@ from __future__ import annotations
 
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from fwlens.operators.lines import prior_max
 from fwlens.operators.ranking import global_rank
+from fwlens.plans import jobs
 
 
 def test_prior_max_matches_brute_force(spark):
@@ -43,3 +45,11 @@ def test_global_rank_is_a_dense_total_order(spark):
     got = sorted((r["rank"], r["id"]) for r in ranked.collect())
     want = sorted(rows, key=lambda r: (-r[1], r[0]))
     assert got == [(i + 1, r[0]) for i, r in enumerate(want)]
+
+
+@pytest.mark.parametrize("job", [jobs.byte_decreases, jobs.late_lines])
+def test_lines_are_parsed_once(spark, data_dir, job):
+    rows = job(spark, f"{data_dir}/sf0.001")
+    rows.collect()
+    final = rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert final.count("FileScan") == 1
