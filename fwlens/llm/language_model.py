@@ -103,6 +103,18 @@ class Spelling:
         return np.add.reduceat(self.weight[letters[:-1], letters[1:]].astype(np.float64), starts)
 
 
+def _distinct(numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct numbers in order, a place of each, and for every place which of them it holds.
+    ``np.unique`` gives the first place of each, for which it needs a much slower sort."""
+    order = np.argsort(numbers)
+    ranked = numbers[order]
+    new = np.ones(len(numbers), bool)
+    new[1:] = ranked[1:] != ranked[:-1]
+    which = np.empty(len(numbers), np.int64)
+    which[order] = np.cumsum(new) - 1
+    return ranked[new], order[new], which
+
+
 class Block:
     """The words of some texts as numbers, between a start and an end for each
     text, and their distinct n-grams of up to ``order`` words."""
@@ -133,12 +145,12 @@ class Block:
             hashes.append(longer)
             ends.append(at)
         every = np.concatenate([h[at] for h, at in zip(hashes, ends)])
-        self.keys, first, ids = np.unique(every & np.uint64((1 << HASH_BITS) - 1), return_index=True, return_inverse=True)
+        self.keys, one, ids = _distinct(every & np.uint64((1 << HASH_BITS) - 1))
         self.place = np.full((order, len(word)), -1, np.int64)  # the n-gram of each length that ends at a position
         size = np.repeat(np.arange(order), [len(at) for at in ends])
         self.place[size, np.concatenate(ends)] = ids
-        self.size = size[first] + 1
-        self.example = np.concatenate(ends)[first]  # a position where the n-gram ends
+        self.size = size[one] + 1
+        self.example = np.concatenate(ends)[one]  # a position where the n-gram ends
 
     def counts(self, texts: np.ndarray) -> np.ndarray:
         """How often the chosen texts (a boolean for each) hold each n-gram."""
@@ -193,7 +205,7 @@ def _answer(table: pa.Table) -> pa.Table:
     how many training tokens and distinct training words the range has."""
     keys = [np.cumsum(_unpack(x.as_py()), dtype=np.uint64) for x in table["grams"]]
     own = np.concatenate([_unpack(x.as_py()) for x in table["counts"]])
-    known, ids = np.unique(np.concatenate(keys), return_inverse=True)
+    known, _, ids = _distinct(np.concatenate(keys))
     totals = np.bincount(ids, weights=own, minlength=len(known)).astype(np.int64)
     words = totals[(known & ONE).astype(bool)]
     answers = np.split(totals[ids], np.cumsum([len(k) for k in keys])[:-1])
