@@ -228,17 +228,18 @@ class Automaton:
         reserve = smoothing.breadth * np.maximum(counts, 1.0) ** smoothing.growth
         shorter = np.full(len(size), -1)  # the n-gram without its oldest word
         state = np.where(known & (size < order), np.arange(len(size)) + 1, 0)  # 0: no context
-        target, source = state.copy(), np.zeros(len(size), np.int64)
+        target = state.copy()
         for n in range(2, order + 1):
             mine = np.flatnonzero(size == n)
             first, last = place[n - 2, example[mine] - 1], place[n - 2, example[mine]]
             chance[mine] = (counts[mine] + reserve[first] * chance[last]) / (counts[first] + reserve[first])
-            shorter[mine], source[mine] = last, first + 1
+            shorter[mine] = last
             if n == order:
                 target[mine] = state[last]
-        self.width = block.start + 1
-        arcs = np.flatnonzero((known | (size == 1)) & (block.words[example] != block.start))
-        self.arcs = dict(zip((source[arcs] * self.width + block.words[example[arcs]]).tolist(), arcs.tolist()))
+        # The arc that reads the word at a place from a state of n words is the n-gram, one longer, that ends there.
+        self.arc_at = [array("q", places.tobytes()) for places in place]
+        self.is_arc = (known | (size == 1)).tobytes()
+        self.length = np.append(0, size).astype(np.uint8).tobytes()
         # arrays of the standard library: quick to read one by one, and much smaller than lists
         weight = np.log10(chance)
         unknown = np.flatnonzero(~known & (size == 1) & (block.words[example] < block.end))
@@ -249,16 +250,17 @@ class Automaton:
         self.set_aside = array("d", np.append(0.0, np.log10(reserve / (counts + reserve))).tobytes())
         self.first = int(state[block.place[0, 0]]) if len(block.words) else 0
 
-    def walk(self, words: list[int]) -> float:
-        """The log10-probability of the words of one text, read from left to right."""
-        arcs, weight, target, width = self.arcs, self.weight, self.target, self.width
+    def walk(self, begin: int, end: int) -> float:
+        """The log10-probability of the words of one text, at the places from ``begin`` to before
+        ``end`` of the block, read from left to right."""
+        arc_at, is_arc, length, weight, target = self.arc_at, self.is_arc, self.length, self.weight, self.target
         state, total = self.first, 0.0
-        for word in words:
-            arc = arcs.get(state * width + word)
-            while arc is None:
+        for place in range(begin, end):
+            arc = arc_at[length[state]][place]
+            while not is_arc[arc]:
                 total += self.set_aside[state]
                 state = self.failure[state]
-                arc = arcs.get(state * width + word)
+                arc = arc_at[length[state]][place]
             total += weight[arc]
             state = target[arc]
         return total
@@ -282,7 +284,7 @@ def _score(order: int, smoothing: Smoothing, spelling: Spelling, schema: pa.Sche
             "key": docs["key"], "held_out": docs["held_out"], "n_tokens": np.diff(block.cuts) - 1,
             "n_known": np.add.reduceat((seen > 0).astype(np.int64), firsts),
             "train_tokens": np.full(len(docs), tokens), "base_score": np.add.reduceat(base, firsts),
-            "score": [automaton.walk(block.words[a:b].tolist()) for a, b in spans]}, schema=schema)
+            "score": [automaton.walk(a, b) for a, b in spans]}, schema=schema)
 
     return score
 
