@@ -6,7 +6,6 @@ from fwlens.functions.fields import (
     VPN_KEYS,
     WHITESPACE,
     extract_fields,
-    named_field,
     spaced,
     with_field_entries,
 )
@@ -26,6 +25,6 @@ from fwlens.functions.values import (
 __all__ = [
     "PORT_SERVICES", "QUOTED_TOKEN", "TRAFFIC_KEYS", "VPN_KEYS", "WHITESPACE",
     "event_time", "extract_fields", "floor_time", "lenient_long",
-    "named_field", "seconds_between", "service_for_port", "service_or_unknown",
+    "seconds_between", "service_for_port", "service_or_unknown",
     "spaced", "to_utc", "with_field_entries", "zone_label", "zone_offset_seconds",
 ]

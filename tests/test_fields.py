@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from fwlens.functions import extract_fields, with_field_entries
+from fwlens.plans import jobs
 
 LINES = [
     'date=2024-03-01 time=10:00:00 srcip=10.0.0.1 dstip=10.0.0.2 sessionid=7',
@@ -63,3 +64,26 @@ def test_entries_sorted_by_key_without_repeats(spark):
     df = with_field_entries(frame(spark), "line", "e").select("line_id", F.col("e.key").alias("keys"))
     for r in df.collect():
         assert r["keys"] == sorted(set(r["keys"]))
+
+
+def parse_steps(df) -> int:
+    return df._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython")
+
+
+def test_quoted_values_are_read_in_one_step(spark):
+    fields = extract_fields(frame(spark), KEYS, quote_aware=True)
+    assert parse_steps(fields.where("srcip is not null and dstip <> '9.9.9.9'")) == 1
+
+
+def test_long_text_without_pairs_is_skipped(spark):
+    line = "x" * 300_000 + ' msg="a b=c" ' + "y" * 300_000
+    row = extract_fields(spark.createDataFrame([(line,)], "line string"), ("msg", "b"), quote_aware=True).first()
+    assert (row["msg"], row["b"]) == ("a b=c", None)
+
+
+def test_field_map_reads_each_line_once(spark, tmp_path):
+    frame(spark).write.parquet(f"{tmp_path}/traffic_lines.parquet")
+    pairs = jobs.field_map(spark, str(tmp_path))
+    assert parse_steps(pairs) == 1
+    got = {(r["line_id"], r["field_key"]): r["field_value"] for r in pairs.collect()}
+    assert got == {(i, k): v for i, line in enumerate(LINES) for k, v in python_fields(line).items()}
