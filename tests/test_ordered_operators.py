@@ -4,13 +4,16 @@ many buckets and partitions, which is where those operators could go wrong."""
 
 from __future__ import annotations
 
+import datetime as dt
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from fwlens.operators.lines import prior_max
 from fwlens.operators.ranking import global_rank
+from fwlens.operators.traffic import COUNTERS, SESSION_KEY, byte_decreases
 from fwlens.plans import jobs
 
 
@@ -47,6 +50,28 @@ def test_global_rank_is_a_dense_total_order(spark):
     assert got == [(i + 1, r[0]) for i, r in enumerate(want)]
 
 
+def test_byte_decreases_match_brute_force_over_many_hours(spark):
+    """Sessions with nulls, equal lines and hours without counters, in one pass without a join."""
+    rnd = random.Random(5)
+    rows = []
+    for _ in range(900):
+        session = rnd.choice([1, 1, 1, 2, 3, 4])
+        time = dt.datetime(2024, 3, 10) + dt.timedelta(minutes=rnd.randrange(0, 4000, 20))
+        sent, received = (None if rnd.random() < 0.4 else rnd.randint(0, 3) for _ in range(2))
+        rows.append((session, "10.0.0.1", "10.0.0.2", 5, 80, 6, time, rnd.choice([None, 1]), None if session == 4 else sent, received))
+    types = "session_id long, src_ip string, dst_ip string, src_port long, dst_port long, protocol long, log_time timestamp_ntz"
+    found = byte_decreases(spark.createDataFrame(rows, f"{types}, {', '.join(f'{c} long' for c in COUNTERS)}"))
+    want, last = Counter(), {}
+    for row in sorted(rows, key=lambda r: (r[0], r[6], *[-1 if x is None else x for x in r[7:]])):
+        before = last.setdefault(row[0], [None, None])
+        if any(b is not None and x is not None and x < b for b, x in zip(before, row[8:])):
+            want[*row[:7], before[0], row[8], before[1], row[9]] += 1
+        last[row[0]] = [b if x is None else x for b, x in zip(before, row[8:])]
+    assert found.columns[:6] == list(SESSION_KEY)
+    assert Counter(map(tuple, found.collect())) == want and len(want) > 100
+    assert "Join" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 @pytest.mark.parametrize("job", [jobs.byte_decreases, jobs.late_lines])
 def test_lines_are_parsed_once(spark, data_dir, job):
     rows = job(spark, f"{data_dir}/sf0.001")
