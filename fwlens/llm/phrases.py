@@ -28,10 +28,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fwlens.llm.tables import gives_memory_back, read_table, sent_in_small_batches, text_slices
-from fwlens.session import stored
+from fwlens.session import sent_by_size, stored
 
-#: Text bytes of a block.
-BLOCK_BYTES = 24 << 20
+#: Bytes of the words in a block.  Counting takes about fifteen times as much, beside Spark's own memory.
+BLOCK_BYTES = 8 << 20
 FILTER_BITS = 27
 HASH_BITS = 64
 #: A pointer is the partition, the block in it, and the word in the block.
@@ -68,7 +68,7 @@ class Block:
         self.codes = np.frombuffer(pa.decompress(row["words"], 4 * int(self.ends[-1]), codec="zstd"), "<i4")
         self.names = pa.decompress(row["names"], row["names_bytes"], codec="zstd", asbytes=True).decode().split(" ")
         self.unused = np.uint64(64 - hash_bits)
-        self.broken = np.concatenate([[0], np.cumsum(self.codes == self.names.index(_BREAK))])
+        self.broken = np.concatenate([[0], np.cumsum(self.codes == self.names.index(_BREAK))]).astype(np.int32)
         seeds = np.array([xxhash.xxh64_intdigest(lang.encode(), 1) for lang in self.langs], np.uint64)
         self.seeds = np.repeat(seeds, np.diff(self.ends, prepend=0))
         self.hashes = np.array([xxhash.xxh64_intdigest(w.encode()) for w in self.names], np.uint64)
@@ -293,7 +293,8 @@ def collocations(docs: DataFrame, text: str = "text", lang: str = "lang", max_wo
     ``n`` is the number of words in the language.  Each language has its ``top`` phrases by score,
     frequency and text.  A null text is empty, a null language is ``und``, and repeated rows count each time.
     """
-    blocks = stored(word_blocks(docs.select(F.coalesce(F.col(lang), F.lit("und")).alias("lang"), F.col(text).alias("text"))), "word-blocks")
+    blocks = sent_by_size(stored(
+        word_blocks(docs.select(F.coalesce(F.col(lang), F.lit("und")).alias("lang"), F.col(text).alias("text"))), "word-blocks"))
     total = blocks.select(F.explode(F.arrays_zip("langs", "n_words")).alias("x")).groupBy(F.col("x.langs").alias("lang")).agg(
         F.sum("x.n_words").alias("n"))
     found = frequent_phrases(blocks, max_words, least, hash_bits)

@@ -4,12 +4,16 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from pyspark.sql import functions as F
 
-from fwlens.llm.phrases import collocations
+from fwlens.llm.phrases import BLOCK_BYTES, Block, collocations
 
 
 def plain_collocations(rows, least, top):
@@ -51,3 +55,18 @@ def test_phrases_equal_a_plain_count(spark, hash_bits):
 
 def test_no_documents(spark):
     assert collocations(spark.createDataFrame([], "lang string, text string")).count() == 0
+
+
+def test_counting_a_full_block_takes_little_memory():
+    """Two such tasks run beside Spark's own memory on a small executor."""
+    n = BLOCK_BYTES // 9  # words of five letters, with their offsets
+    words = np.random.default_rng(1).integers(1, 20_000, n).astype("<i4")
+    names = " ".join(["\n", *(f"w{i:04}" for i in range(1, 20_000))]).encode()
+    row = {"block": 0, "langs": ["en"], "ends": [n], "words": pa.compress(words.tobytes(), codec="zstd", asbytes=True),
+           "names": pa.compress(names, codec="zstd", asbytes=True), "names_bytes": len(names)}
+    tracemalloc.start()
+    try:
+        assert pc.sum(Block(row, 64).counts(2, None, 1)["n"]).as_py() == n - 1
+        assert tracemalloc.get_traced_memory()[1] < 150 << 20
+    finally:
+        tracemalloc.stop()
