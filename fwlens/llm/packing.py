@@ -24,7 +24,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fwlens.llm.tables import gives_memory_back, read_table, sent_in_small_batches
+from fwlens.llm.tables import gives_memory_back, read_table, sent_in_small_batches, written_in_small_pages
 
 ROW_TOKENS = 2048
 MATRIX_ROWS = 256
@@ -190,7 +190,8 @@ def pack_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", tok
                     yield from flush()
         yield from flush()
 
-    return sent_in_small_batches(docs).select(F.col(key).cast("long"), F.col(text)).mapInArrow(matrices, DDL)
+    texts = sent_in_small_batches(docs).select(F.col(key).cast("long"), F.col(text))
+    return written_in_small_pages(texts.mapInArrow(matrices, DDL))
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:

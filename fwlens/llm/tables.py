@@ -29,6 +29,14 @@ def sent_in_small_batches(df: DataFrame, rows: int = 512) -> DataFrame:
     return df
 
 
+def written_in_small_pages(df: DataFrame) -> DataFrame:
+    """``df``, whose rows hold megabytes, after having its session look at the size of a Parquet page from its
+    first row on.  Otherwise a page takes 100 rows before Parquet looks, and is compressed outside Spark's heap."""
+    for part in ("page", "block"):
+        df.sparkSession.conf.set(f"parquet.{part}.size.row.check.min", "1")
+    return df
+
+
 _LIBRARY = ctypes.CDLL(None)
 _IS_GNU = hasattr(_LIBRARY, "malloc_trim") and hasattr(_LIBRARY, "mallopt")
 _TRIM_THRESHOLD, _MMAP_THRESHOLD = -1, -3  # options of mallopt

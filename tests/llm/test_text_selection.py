@@ -7,6 +7,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -166,3 +167,28 @@ def test_packed_documents_come_back_whole(spark):
         ids = [i for _, part in sorted(found[key].items()) for i in part]
         assert ids == [*tokenizer.encoding.encode_ordinary(text or ""), tokenizer.end]
         assert tokenizer.encoding.decode(ids[:-1]) == (text or "")
+
+
+def first_page_bytes(path, column):
+    """The size of a column's first data page, which is the second number of the page's header."""
+    place = pq.ParquetFile(path).metadata.row_group(0).column(column).data_page_offset
+    with open(path, "rb") as file:
+        file.seek(place)
+        header, numbers = file.read(20), []
+    for _ in range(2):
+        header, number, shift = header[1:], 0, 0  # without the number's type
+        while True:
+            number, byte, header = number | (header[0] & 127) << shift, header[0], header[1:]
+            shift += 7
+            if byte < 128:
+                break
+        numbers.append(number >> 1)
+    return numbers[1]
+
+
+def test_packed_rows_are_written_in_small_pages(spark, tmp_path):
+    docs = spark.createDataFrame([(i, "a b c d " * 6000) for i in range(40)], "doc_id long, text string").coalesce(1)
+    pack_documents(docs, matrix_rows=128, buffer_tokens=24_000).withColumn(
+        "token_ids", F.expr("cast(repeat(uuid(), 30000) as binary)")).write.parquet(f"{tmp_path}/packed")
+    file, = (tmp_path / "packed").glob("*.parquet")
+    assert first_page_bytes(file, 4) < 4 << 20
